@@ -48,6 +48,8 @@ class Table:
     # Declared defaults of columns a file may lack; None is SQL NULL.
     defaults: dict = field(default_factory=dict)
     lookup: bool = False  # a code list that is reloaded with every extract
+    # (column, codes, replacement): whole-value recodes applied before typing.
+    recodes: tuple[tuple[str, tuple[str, ...], str], ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -259,7 +261,7 @@ VICTIM = Table("victim", (
     _char("resident_status_code", 1),
     _c("age_range_low_num", "smallint"),
     _c("age_range_high_num", "smallint"),
-), ("victim_id",), HEADER_RULES["victim"])
+), ("victim_id",), HEADER_RULES["victim"], recodes=(("age_num", VICTIM_AGE_CODES, "0"),))
 
 WEAPON = Table("weapon", (
     _c("data_year", "int"),

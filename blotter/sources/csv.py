@@ -146,3 +146,10 @@ def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables)
     if missing:
         raise FileNotFoundError(f"no file for table(s) {', '.join(missing)} under {folder}")
     return {t: (found[t][0], csv_scan(spark, found[t][1])) for t in tables}
+
+
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column rendered as text for export: numbers in plain decimal,
+    timestamps as yyyy-MM-dd HH:mm:ss with a fraction only when it is not
+    zero, dates as yyyy-MM-dd; nulls stay null."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

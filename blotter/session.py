@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Session setting that remembers the private folder of a local session.
+LOCAL_WORK_KEY = "blotter.local.workDir"
 
 # Lookups are broadcast only when they hold at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -28,7 +30,9 @@ def _is_local(spark: SparkSession) -> bool:
 
 def work_dir(spark: SparkSession) -> str:
     """Return the shared work folder, making sure checkpoints go there too."""
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    path = (spark.conf.get(CHECKPOINT_KEY, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+            or spark.conf.get(LOCAL_WORK_KEY, None))
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
@@ -36,7 +40,7 @@ def work_dir(spark: SparkSession) -> str:
                 "checkpoints and staged tables"
             )
         path = tempfile.mkdtemp(prefix="blotter-work-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        spark.conf.set(LOCAL_WORK_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path

@@ -20,10 +20,13 @@ GOOD = "good"
 
 
 def prepare(df: DataFrame, table: Table) -> DataFrame:
-    """Raw rows -> declared names with recoded values (still untyped)."""
+    """Raw rows -> declared names with recoded values (still untyped). Codes
+    are recoded only in text columns; an already typed column has none."""
     out = repair_headers(df, table.header_rules)
+    text = {f.name for f in out.schema.fields if f.dataType.simpleString() == "string"}
     for column, codes, to in table.recodes:
-        out = recode_sentinels(out, column, codes, to)
+        if column in text:
+            out = recode_sentinels(out, column, codes, to)
     return out
 
 

@@ -226,33 +226,76 @@ def delete_blockers(tables: dict[str, DataFrame], catalog: Catalog, table: str,
 def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: int = 100):
     """Remove orphans along every foreign key, pass after pass, until a pass
     removes nothing. Each pass judges every table against the rows kept at
-    the start of the pass. Returns (kept tables, counts DataFrame, passes)."""
+    the start of the pass; a row is an orphan when a non-null reference
+    equals no value held by a kept parent row.
+
+    Whether a row survives depends only on its key and reference columns, so
+    the fixed point is computed on narrow, distinct tuples of those columns
+    (with their row counts) rather than on whole rows, and only tables whose
+    parents lost tuples in the previous pass are judged again. Each pass is
+    checkpointed. Whole rows are matched to the surviving tuples once at the
+    end.
+
+    Returns (kept tables, counts DataFrame of (table_name, n_before, n_after),
+    number of passes that removed at least one row).
+    """
     fks = applicable_keys(tables, catalog)
-    kept = {n: cut_lineage(df) for n, df in tables.items()}
-    sizes = {n: df.count() for n, df in kept.items()}
-    before = dict(sizes)
+    need = {n: sorted({fk.child_column for fk in fks if fk.child == n}
+                      | {fk.parent_column for fk in fks if fk.parent == n}) for n in tables}
+    narrow = {n: cut_lineage(df.groupBy(*need[n]).agg(F.count(F.lit(1)).alias("_rows")))
+              for n, df in tables.items() if need[n]}
+    start = dict(narrow)
+    sizes = {n: df.count() for n, df in narrow.items()}
+    children = {n for n in narrow if any(fk.child == n for fk in fks)}
+    changed = set(narrow)
     passes = 0
     for _ in range(max_passes):
+        judged = {n for n in children if any(fk.child == n and fk.parent in changed for fk in fks)}
         keysets = {}
         for fk in fks:
             k = (fk.parent, fk.parent_column)
-            if k not in keysets:
-                keysets[k] = kept[fk.parent].select(F.col(fk.parent_column).alias("_k")) \
-                    .where(F.col("_k").isNotNull()).distinct()
-        nxt = {}
-        for name, df in kept.items():
-            out = df
+            if fk.child in judged and k not in keysets:
+                keysets[k] = (narrow[fk.parent].select(F.col(fk.parent_column).alias("_k"))
+                              .where(F.col("_k").isNotNull()).distinct())
+        nxt, changed = dict(narrow), set()
+        for name in judged:
+            out = narrow[name]
             for i, fk in enumerate([fk for fk in fks if fk.child == name]):
-                keys = keysets[(fk.parent, fk.parent_column)]
                 flag = f"_hit{i}"
-                out = referenced(out, fk.child_column, keys, flag)
+                out = referenced(out, fk.child_column, keysets[(fk.parent, fk.parent_column)], flag)
                 out = out.where(F.col(fk.child_column).isNull() | F.col(flag)).drop(flag)
-            nxt[name] = out
-        nxt = {n: (cut_lineage(df) if df is not kept[n] else df) for n, df in nxt.items()}
-        new_sizes = {n: df.count() for n, df in nxt.items()}
-        removed = sum(sizes[n] - new_sizes[n] for n in sizes)
-        kept, sizes = nxt, new_sizes
-        if removed == 0:
+            out = cut_lineage(out)
+            n_out = out.count()
+            if n_out != sizes[name]:
+                changed.add(name)
+                nxt[name], sizes[name] = out, n_out
+        narrow = nxt
+        if not changed:
             break
         passes += 1
-    return kept, before, sizes, passes
+    kept = {}
+    for n, df in tables.items():
+        if n not in narrow or narrow[n] is start[n]:
+            kept[n] = df
+            continue
+        keys = narrow[n].select(*[F.col(c).alias(f"_s_{c}") for c in need[n]])
+        cond = None
+        for c in need[n]:
+            term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+            cond = term if cond is None else cond & term
+        kept[n] = df.join(keys, cond, "left_semi")
+    parts = []
+    for n, df in tables.items():
+        if n in narrow:
+            before = start[n].agg(F.sum("_rows").alias("v"))
+            after = narrow[n].agg(F.sum("_rows").alias("v"))
+        else:
+            before = after = df.agg(F.count(F.lit(1)).alias("v"))
+        parts.append(before.select(F.lit(n).alias("table_name"), F.col("v").alias("n_before"),
+                                   F.lit(0).cast("bigint").alias("n_after")))
+        parts.append(after.select(F.lit(n).alias("table_name"), F.lit(0).cast("bigint").alias("n_before"),
+                                  F.col("v").alias("n_after")))
+    counts = union_all(parts).groupBy("table_name").agg(
+        F.coalesce(F.sum("n_before"), F.lit(0)).cast("bigint").alias("n_before"),
+        F.coalesce(F.sum("n_after"), F.lit(0)).cast("bigint").alias("n_after"))
+    return kept, counts, passes

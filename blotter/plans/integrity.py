@@ -99,17 +99,11 @@ def orphan_closure(spark: SparkSession, root: str, target: str | None = None) ->
     """Remove orphans along all foreign keys until none is left, write the
     kept rows of every table and report (n_before, n_removed, n_after, passes)."""
     tables = read_extract(spark, root)
-    kept, before, after, passes = I.orphan_closure(tables, EXTRACT)
+    kept, counts, passes = I.orphan_closure(tables, EXTRACT)
     _write_tables(kept, target or fresh_dir(spark, "orphan-closure"))
-    counts = I.union_all([
-        tables[n].agg(F.count(F.lit(1)).alias("n_before")).select(
-            F.lit(n).alias("table_name"), "n_before") for n in tables])
-    kept_counts = I.union_all([
-        kept[n].agg(F.count(F.lit(1)).alias("n_after")).select(
-            F.lit(n).alias("table_name"), "n_after") for n in kept])
-    return (counts.join(kept_counts, "table_name")
-            .select("table_name", "n_before", (F.col("n_before") - F.col("n_after")).alias("n_removed"),
-                    "n_after", F.lit(passes).cast("int").alias("passes")))
+    return counts.select("table_name", "n_before",
+                         (F.col("n_before") - F.col("n_after")).alias("n_removed"), "n_after",
+                         F.lit(passes).cast("int").alias("passes"))
 
 
 def dedupe_repeated_rows(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

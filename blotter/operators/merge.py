@@ -9,7 +9,7 @@ rather than being resolved arbitrarily.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,14 +20,15 @@ class MergeConflict(ValueError):
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
     """Distinct rows that hold the latest ``order`` value of their key (a
     null order value counts as older than any date), with ``_n_latest``: how
-    many distinct rows tie there."""
-    w = Window.partitionBy(key)
-    top = F.max(order).over(w)
-    return (df.distinct()
-            .withColumn("_top", top)
-            .where(F.col(order).eqNullSafe(F.col("_top")))
-            .withColumn("_n_latest", F.count(F.lit(1)).over(w))
-            .drop("_top"))
+    many distinct rows tie there. The latest value and the tie count are
+    aggregates (combined map-side before the shuffle), joined back on the
+    key, so a key with very many rows is never sorted inside one task."""
+    rows = df.distinct()
+    top = rows.groupBy(key).agg(F.max(order).alias("_top"))
+    latest = (rows.join(top, key)
+              .where(F.col(order).eqNullSafe(F.col("_top"))).drop("_top"))
+    ties = latest.groupBy(key).agg(F.count(F.lit(1)).alias("_n_latest"))
+    return latest.join(ties, key)
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame, key: str, order: str) -> DataFrame:

@@ -188,13 +188,8 @@ def write_incident_documents(spark: SparkSession, root: str, start=PERIOD_START,
     stored = read_document_text(spark, target).select(
         F.get_json_object("doc_json", "$.incident_id").cast("bigint").alias("incident_id"),
         "doc_json")
-    return stored.select("incident_id", "doc_json",
-                         F.count(F.lit(1)).over(_by_incident()).alias("n_copies"))
-
-
-def _by_incident():
-    from pyspark.sql import Window
-    return Window.partitionBy("incident_id")
+    copies = stored.groupBy("incident_id").agg(F.count(F.lit(1)).alias("n_copies"))
+    return stored.join(copies, "incident_id").select("incident_id", "doc_json", "n_copies")
 
 
 def _stored_once(spark: SparkSession, root: str, start, end) -> str:

@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,6 +133,6 @@ class DocumentStream:
         """The current document of every (incident_id, incident_date)."""
         stored = self.spark.read.schema(DOCUMENT_SCHEMA + ", batch bigint") \
             .option("timestampNTZFormat", _TS_FORMAT).json(self.store)
-        w = Window.partitionBy("incident_id", "incident_date").orderBy(F.col("batch").desc())
-        return (stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                .select("incident_id", "incident_date", "offenders", "offenses"))
+        latest = F.max_by(F.struct("offenders", "offenses"), "batch")
+        return (stored.groupBy("incident_id", "incident_date").agg(latest.alias("d"))
+                .select("incident_id", "incident_date", "d.offenders", "d.offenses"))

@@ -39,17 +39,19 @@ def row_counts(name: str, frames: dict[str, DataFrame], label: str = "table_name
     return union_all(parts).groupBy(label).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
-def _keys(parent: DataFrame, column: str, alias: str = "_k") -> DataFrame:
-    """Distinct non-null values of a parent column, broadcast when the parent
-    is proven small (at most ``BROADCAST_MAX_ROWS`` rows; the check reads no
-    more than that many rows)."""
+def _keys(parent: DataFrame, column: str, lookup: bool = False, alias: str = "_k") -> DataFrame:
+    """Distinct non-null values of a parent column. A code lookup is
+    broadcast once a bounded count proves it small; any other parent is left
+    to Spark, which broadcasts only what its size statistics or the measured
+    shuffle output (adaptive execution) show to be small."""
     keys = parent.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    return F.broadcast(keys) if has_at_most(parent, BROADCAST_MAX_ROWS) else keys
+    return F.broadcast(keys) if lookup and has_at_most(parent, BROADCAST_MAX_ROWS) else keys
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
+            lookup: bool = False) -> DataFrame:
     """Child rows whose non-null ``column`` equals no parent value."""
-    keys = _keys(parent, parent_column)
+    keys = _keys(parent, parent_column, lookup)
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_k"), "left_anti"))
 
@@ -116,7 +118,8 @@ def check_foreign_keys(tables: dict[str, DataFrame], catalog: Catalog) -> DataFr
     non-null reference names no parent row."""
     parts = []
     for fk in applicable_keys(tables, catalog):
-        bad = orphans(tables[fk.child], fk.child_column, tables[fk.parent], fk.parent_column)
+        bad = orphans(tables[fk.child], fk.child_column, tables[fk.parent], fk.parent_column,
+                      catalog[fk.parent].lookup)
         parts.append(bad.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(fk.child).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
             F.lit(fk.parent).alias("parent_table"), F.lit(fk.parent_column).alias("parent_column"),
@@ -150,56 +153,79 @@ def check_append_keys(incoming: DataFrame, stored: DataFrame, key: str) -> DataF
 
 # Deletes ------------------------------------------------------------------
 
-def _flag_deleted(df: DataFrame, table: str, catalog: Catalog,
-                  deleted_keys: dict[tuple[str, str], DataFrame], predicate: Column | None) -> DataFrame:
-    """Rows of ``table`` with ``_deleted``: the delete predicate holds, or a
-    cascading reference equals a value deleted in its parent."""
-    flags = []
+def _deleted_rows(df: DataFrame, table: str, catalog: Catalog,
+                  keysets: dict[tuple[str, str], DataFrame], predicate: Column | None) -> DataFrame:
+    """Rows of ``table`` that a delete removes: the predicate holds (null
+    counts as false), or a cascading reference equals a deleted parent value."""
+    conds = []
     out = df
     if predicate is not None:
-        out = out.withColumn("_d_root", F.coalesce(predicate, F.lit(False)))
-        flags.append("_d_root")
+        conds.append(F.coalesce(predicate, F.lit(False)))
     for i, fk in enumerate(catalog.parents_of(table)):
-        keys = deleted_keys.get((fk.parent, fk.parent_column))
-        if not fk.cascade or keys is None:
-            continue
-        flag = f"_d{i}"
-        out = referenced(out, fk.child_column, keys, flag)
-        flags.append(flag)
-    deleted = F.greatest(*[F.col(f) for f in flags], F.lit(False)) if flags else F.lit(False)
-    return out.withColumn("_deleted", deleted).drop(*flags)
+        keys = keysets.get((fk.parent, fk.parent_column))
+        if fk.cascade and keys is not None:
+            flag = f"_d{i}"
+            out = referenced(out, fk.child_column, keys, flag)
+            conds.append(F.col(flag))
+    if not conds:
+        return out.limit(0)
+    hit = conds[0]
+    for c in conds[1:]:
+        hit = hit | c
+    return out.where(hit)
+
+
+def _referenced_columns(catalog: Catalog, table: str, tables) -> list[str]:
+    return sorted({fk.parent_column for fk in catalog.children_of(table)
+                   if fk.cascade and fk.child in tables})
 
 
 def cascade_delete(tables: dict[str, DataFrame], catalog: Catalog, table: str,
                    predicate: Column) -> dict[str, DataFrame]:
     """Delete rows of ``table`` matching ``predicate`` and, level by level,
-    every row whose cascading reference equals a deleted value. Returns each
-    table with a boolean ``_deleted`` column; flagged tables are checkpointed
-    so the plan does not grow with every level. Null references never match,
-    and rows that were orphans before stay."""
+    every row whose cascading reference equals a deleted value. A value
+    counts as deleted when any row holding it was deleted; null references
+    never match, and rows that were orphans before stay.
+
+    Only key columns travel between levels: for each level the distinct
+    deleted values that children refer to are computed from a narrow
+    projection and checkpointed, so the plan does not grow with every level.
+    Returns each table's remaining rows (anti joins against the deleted
+    values of its cascading parents), ready to be written in one pass.
+    """
     order = [t for t in catalog.level_order() if t in tables]
-    flagged: dict[str, DataFrame] = {}
-    deleted_keys: dict[tuple[str, str], DataFrame] = {}
+    keysets: dict[tuple[str, str], DataFrame] = {}
+    for name in order:
+        wanted = _referenced_columns(catalog, name, tables)
+        if not wanted:
+            continue
+        if name == table:
+            source = tables[name]
+        else:
+            refs = [fk.child_column for fk in catalog.parents_of(name) if fk.cascade]
+            source = tables[name].select(*sorted(set(refs) | set(wanted)))
+        gone = _deleted_rows(source, name, catalog, keysets, predicate if name == table else None)
+        for column in wanted:
+            keysets[(name, column)] = cut_lineage(
+                gone.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct())
+    remaining = {}
     for name in order:
-        f = _flag_deleted(tables[name], name, catalog, deleted_keys,
-                          predicate if name == table else None)
-        f = cut_lineage(f)
-        flagged[name] = f
-        for fk in catalog.children_of(name):
-            if fk.cascade and fk.child in tables:
-                deleted_keys[(name, fk.parent_column)] = cut_lineage(
-                    f.where("_deleted").select(F.col(fk.parent_column).alias("_k"))
-                    .where(F.col("_k").isNotNull()).distinct())
-    return flagged
-
-
-def delete_counts(flagged: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("n_before"),
-                    F.count_if(F.col("_deleted")).alias("n_deleted"))
-             .select(F.lit(name).alias("table_name"), "n_before", "n_deleted")
-             for name, df in flagged.items()]
-    return union_all(parts).select(
-        "table_name", "n_before", "n_deleted", (F.col("n_before") - F.col("n_deleted")).alias("n_after"))
+        out = tables[name]
+        if name == table:
+            out = out.where(~F.coalesce(predicate, F.lit(False)))
+        for fk in catalog.parents_of(name):
+            keys = keysets.get((fk.parent, fk.parent_column))
+            if fk.cascade and keys is not None:
+                out = out.join(keys, F.col(fk.child_column) == F.col("_k"), "left_anti")
+        remaining[name] = out
+    return remaining
+
+
+def delete_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, n_before, n_deleted, n_after) from row counts."""
+    counts = union_all([row_counts(n, {"n_before": before[n], "n_after": after[n]}) for n in before])
+    return counts.select("table_name", "n_before", (F.col("n_before") - F.col("n_after")).alias("n_deleted"),
+                         "n_after")
 
 
 def delete_blockers(tables: dict[str, DataFrame], catalog: Catalog, table: str,

@@ -56,10 +56,9 @@ def cascade_delete(spark: SparkSession, tables: dict[str, DataFrame], table: str
                    target: str, catalog: Catalog = EXTRACT) -> DataFrame:
     """Run a cascading delete, write the remaining rows of every table under
     ``target`` and return (table_name, n_before, n_deleted, n_after)."""
-    flagged = I.cascade_delete(tables, catalog, table, predicate)
-    _write_tables({n: df.where(~F.col("_deleted")).drop("_deleted") for n, df in flagged.items()},
-                  target)
-    return I.delete_counts(flagged)
+    remaining = I.cascade_delete(tables, catalog, table, predicate)
+    paths = _write_tables(remaining, target)
+    return I.delete_counts(tables, {n: spark.read.parquet(p) for n, p in paths.items()})
 
 
 def cascade_delete_month(spark: SparkSession, root: str, month_num: int = 1,

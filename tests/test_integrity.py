@@ -68,8 +68,9 @@ def test_foreign_keys_count_orphans_and_accept_nulls(spark):
 
 
 def test_cascade_delete_follows_cascading_keys(spark):
-    flagged = I.cascade_delete(_frames(spark, SMALL), CHAIN, "month", F.col("did") == 1)
-    counts = {r.table_name: (r.n_before, r.n_deleted) for r in I.delete_counts(flagged).collect()}
+    tables = _frames(spark, SMALL)
+    remaining = I.cascade_delete(tables, CHAIN, "month", F.col("did") == 1)
+    counts = {r.table_name: (r.n_before, r.n_deleted) for r in I.delete_counts(tables, remaining).collect()}
     assert counts["month"] == (3, 1)
     assert counts["incident"] == (4, 1)       # incident 12 with null did stays
     assert counts["offense"] == (4, 1)

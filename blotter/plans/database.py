@@ -1,0 +1,74 @@
+"""Incident documents built inside a relational database and read through
+JDBC, the way a database-first pipeline hands them to Spark.
+
+The database runs the documents query: it filters the period, joins the six
+tables, groups by incident and aggregates one JSON object per joined row into
+each array. Spark reads the result (arrays arrive as JSON text), puts the
+array entries in a fixed order (the database gives none), adds the whole row
+as JSON and appends the rows to the document store.
+
+The query text depends on the database's JSON functions; callers with
+native JSON aggregation pass their own query with ``{start}`` and ``{end}``
+placeholders. ``PORTABLE_QUERY`` needs only two functions from the database:
+``json_agg`` (an aggregate that joins JSON texts into a JSON array) and
+``json_str`` (a scalar that quotes text as a JSON string); it builds objects
+by string concatenation. Tables are expected with their extract column names.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.functions.json import JSON_OPTIONS
+from blotter.operators.nesting import OFFENDERS_TYPE, OFFENSES_TYPE
+from blotter.plans.documents import PERIOD_END, PERIOD_START, default_store
+from blotter.sources.documents import append_documents
+from blotter.sources.jdbc import jdbc_query_scan
+
+# Quoted lower-case identifiers, text compared as VARCHAR (some databases
+# cannot compare large-object text directly).
+PORTABLE_QUERY = """
+SELECT i."incident_id" AS "incident_id", i."incident_date" AS "incident_date",
+  json_agg('{{"offender_id":' || TRIM(CHAR(o."offender_id")) || ',"age_num":'
+           || json_str(CAST(o."age_num" AS VARCHAR(32672))) || '}}') AS "offenders",
+  json_agg('{{"offense":' || json_str(CAST(t."offense_name" AS VARCHAR(32672)))
+           || ',"weapon":{{"weapon":' || json_str(CAST(wt."weapon_name" AS VARCHAR(32672))) || '}}}}')
+    AS "offenses"
+FROM incident i
+JOIN offender o ON o."incident_id" = i."incident_id"
+JOIN offense f ON f."incident_id" = i."incident_id"
+JOIN offense_type t ON CAST(f."offense_code" AS VARCHAR(32672)) = CAST(t."offense_code" AS VARCHAR(32672))
+JOIN weapon w ON w."offense_id" = f."offense_id"
+JOIN weapon_type wt ON wt."weapon_id" = w."weapon_id"
+WHERE i."incident_date" BETWEEN TIMESTAMP('{start}') AND TIMESTAMP('{end}')
+GROUP BY i."incident_id", i."incident_date"
+"""
+
+
+def ordered_arrays(df: DataFrame) -> DataFrame:
+    """Sort the entries of both JSON-text arrays so results repeat; the
+    entries themselves (a multiset) are unchanged."""
+    def resort(c, t):
+        return F.to_json(F.sort_array(F.from_json(c, t)), JSON_OPTIONS)
+    return df.select("incident_id", "incident_date",
+                     resort("offenders", OFFENDERS_TYPE).alias("offenders"),
+                     resort("offenses", OFFENSES_TYPE).alias("offenses"))
+
+
+def documents_from_database(spark: SparkSession, url: str, properties: dict | None = None,
+                            query: str = PORTABLE_QUERY, start=PERIOD_START, end=PERIOD_END,
+                            store: str | None = None) -> DataFrame:
+    """Run the documents query in the database, read the result over JDBC,
+    add ``incident_json`` and append every row to the document store."""
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    raw = jdbc_query_scan(spark, url, query.format(start=start, end=end), props)
+    raw = raw.select(F.col("incident_id").cast("bigint").alias("incident_id"),
+                     F.col("incident_date").cast("timestamp_ntz").alias("incident_date"),
+                     F.col("offenders").cast("string").alias("offenders"),
+                     F.col("offenses").cast("string").alias("offenses"))
+    flat = ordered_arrays(raw)
+    row = F.struct("incident_id", "incident_date", "offenders", "offenses")
+    docs = flat.withColumn("incident_json", F.to_json(row, JSON_OPTIONS)).persist()
+    append_documents(docs, store or default_store(spark, "incident_documents_from_database"))
+    return docs

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.json import JSON_OPTIONS, to_json_text
 from blotter.functions.text import parse_digits
-from blotter.operators.joins import as_timestamp, filter_period
+from blotter.operators.joins import filter_period
 from blotter.operators.nesting import (OFFENDERS_TYPE, OFFENSES_TYPE, cross_arrays,
                                        gather_offenders, gather_offenses, offense_entry)
 from blotter.session import fresh_dir, lookup_join, work_dir

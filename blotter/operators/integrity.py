@@ -39,6 +39,15 @@ def row_counts(name: str, frames: dict[str, DataFrame], label: str = "table_name
     return union_all(parts).groupBy(label).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
+def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several DataFrames in one job (one small row each)."""
+    if not frames:
+        return {}
+    rows = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("name"), "n")
+                      for n, df in frames.items()]).collect()
+    return {r["name"]: r["n"] for r in rows}
+
+
 def _keys(parent: DataFrame, column: str, lookup: bool = False, alias: str = "_k") -> DataFrame:
     """Distinct non-null values of a parent column. A code lookup is
     broadcast once a bounded count proves it small; any other parent is left
@@ -249,6 +258,15 @@ def delete_blockers(tables: dict[str, DataFrame], catalog: Catalog, table: str,
     return union_all(parts)
 
 
+def _row_sums(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows represented by narrow tuple tables (sum of ``_rows``), one job."""
+    if not frames:
+        return {}
+    rows = union_all([df.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
+                      .select(F.lit(n).alias("name"), "n") for n, df in frames.items()]).collect()
+    return {r["name"]: r["n"] for r in rows}
+
+
 def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: int = 100):
     """Remove orphans along every foreign key, pass after pass, until a pass
     removes nothing. Each pass judges every table against the rows kept at
@@ -257,10 +275,10 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
 
     Whether a row survives depends only on its key and reference columns, so
     the fixed point is computed on narrow, distinct tuples of those columns
-    (with their row counts) rather than on whole rows, and only tables whose
-    parents lost tuples in the previous pass are judged again. Each pass is
-    checkpointed. Whole rows are matched to the surviving tuples once at the
-    end.
+    (with their row counts) rather than on whole rows, and after the first
+    pass only tables whose parents lost rows in the previous pass are judged
+    again. Every judged table is checkpointed, so plans stay one pass deep.
+    Whole rows are matched to the surviving tuples once at the end.
 
     Returns (kept tables, counts DataFrame of (table_name, n_before, n_after),
     number of passes that removed at least one row).
@@ -268,12 +286,12 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
     fks = applicable_keys(tables, catalog)
     need = {n: sorted({fk.child_column for fk in fks if fk.child == n}
                       | {fk.parent_column for fk in fks if fk.parent == n}) for n in tables}
-    narrow = {n: cut_lineage(df.groupBy(*need[n]).agg(F.count(F.lit(1)).alias("_rows")))
-              for n, df in tables.items() if need[n]}
-    start = dict(narrow)
-    sizes = {n: df.count() for n, df in narrow.items()}
-    children = {n for n in narrow if any(fk.child == n for fk in fks)}
-    changed = set(narrow)
+    current = {n: df.groupBy(*need[n]).agg(F.count(F.lit(1)).alias("_rows"))
+               for n, df in tables.items() if need[n]}
+    children = {n for n in current if any(fk.child == n for fk in fks)}
+    sizes = count_all({n: tables[n] for n in children})
+    before = dict(sizes)
+    changed = set(current)
     passes = 0
     for _ in range(max_passes):
         judged = {n for n in children if any(fk.child == n and fk.parent in changed for fk in fks)}
@@ -281,30 +299,29 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
         for fk in fks:
             k = (fk.parent, fk.parent_column)
             if fk.child in judged and k not in keysets:
-                keysets[k] = (narrow[fk.parent].select(F.col(fk.parent_column).alias("_k"))
+                keysets[k] = (current[fk.parent].select(F.col(fk.parent_column).alias("_k"))
                               .where(F.col("_k").isNotNull()).distinct())
-        nxt, changed = dict(narrow), set()
+        judged_out = {}
         for name in judged:
-            out = narrow[name]
+            out = current[name]
             for i, fk in enumerate([fk for fk in fks if fk.child == name]):
                 flag = f"_hit{i}"
                 out = referenced(out, fk.child_column, keysets[(fk.parent, fk.parent_column)], flag)
                 out = out.where(F.col(fk.child_column).isNull() | F.col(flag)).drop(flag)
-            out = cut_lineage(out)
-            n_out = out.count()
-            if n_out != sizes[name]:
-                changed.add(name)
-                nxt[name], sizes[name] = out, n_out
-        narrow = nxt
+            judged_out[name] = cut_lineage(out)
+        new_sizes = _row_sums(judged_out)
+        changed = {n for n, v in new_sizes.items() if v != sizes[n]}
+        current.update(judged_out)
+        sizes.update(new_sizes)
         if not changed:
             break
         passes += 1
     kept = {}
     for n, df in tables.items():
-        if n not in narrow or narrow[n] is start[n]:
+        if n not in children or sizes[n] == before[n]:
             kept[n] = df
             continue
-        keys = narrow[n].select(*[F.col(c).alias(f"_s_{c}") for c in need[n]])
+        keys = current[n].select(*[F.col(c).alias(f"_s_{c}") for c in need[n]])
         cond = None
         for c in need[n]:
             term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
@@ -312,16 +329,15 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
         kept[n] = df.join(keys, cond, "left_semi")
     parts = []
     for n, df in tables.items():
-        if n in narrow:
-            before = start[n].agg(F.sum("_rows").alias("v"))
-            after = narrow[n].agg(F.sum("_rows").alias("v"))
+        if n in children:
+            after = current[n].agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("v"))
         else:
-            before = after = df.agg(F.count(F.lit(1)).alias("v"))
-        parts.append(before.select(F.lit(n).alias("table_name"), F.col("v").alias("n_before"),
-                                   F.lit(0).cast("bigint").alias("n_after")))
+            after = df.agg(F.count(F.lit(1)).alias("v"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("v")).select(
+            F.lit(n).alias("table_name"), F.col("v").alias("n_before"), F.lit(0).cast("bigint").alias("n_after")))
         parts.append(after.select(F.lit(n).alias("table_name"), F.lit(0).cast("bigint").alias("n_before"),
                                   F.col("v").alias("n_after")))
     counts = union_all(parts).groupBy("table_name").agg(
-        F.coalesce(F.sum("n_before"), F.lit(0)).cast("bigint").alias("n_before"),
-        F.coalesce(F.sum("n_after"), F.lit(0)).cast("bigint").alias("n_after"))
+        F.sum("n_before").cast("bigint").alias("n_before"),
+        F.sum("n_after").cast("bigint").alias("n_after"))
     return kept, counts, passes

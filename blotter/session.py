@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     every pass and a lost executor only recomputes one pass.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan again unless the rows are
+    # kept from the first run, so keep them (memory, spilling to disk) until
+    # the checkpoint files exist.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
 
 
 def has_at_most(df: DataFrame, n: int) -> bool:

@@ -102,6 +102,36 @@ def largest_documents(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return top.select(rank.alias("rank"), "incident_id", "n_offenders", "n_pairs", "n_joined")
 
 
+def late_incident_reports(spark: SparkSession, root: str, start=PERIOD_START, end=PERIOD_END,
+                          grace_days: int = 30) -> DataFrame:
+    """Incidents dated in a reporting period but submitted more than
+    ``grace_days`` after the period closed: the reports a documents build run
+    at that point misses, and the reason to rebuild or merge documents later.
+    One row per distinct (incident_id, agency_id, incident_date,
+    submission_date), with the whole days between period end and submission."""
+    incident = read_table(spark, root, "incident").select(
+        "incident_id", "agency_id", "incident_date", "submission_date")
+    cutoff = J.as_timestamp(end) + F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    late = J.filter_period(incident, start, end).where(F.col("submission_date") > cutoff).distinct()
+    return late.withColumn("days_late", F.datediff(F.to_date("submission_date"), F.to_date(J.as_timestamp(end))))
+
+
+def resubmitted_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents submitted more than once with different submission dates:
+    how many distinct versions exist, the first and latest submission, and
+    whether the clearance changed between versions. This is the input a
+    merge by latest submission resolves."""
+    incident = read_table(spark, root, "incident").distinct()
+    versions = incident.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.count_distinct("submission_date").alias("n_submissions"),
+        F.min("submission_date").alias("first_submission"),
+        F.max("submission_date").alias("last_submission"),
+        (F.count_distinct("cleared_except_id") > 1).alias("clearance_changed"))
+    return versions.where(F.col("n_submissions") > 1).select(
+        "incident_id", "n_versions", "first_submission", "last_submission", "clearance_changed")
+
+
 # Oracle SQL (DuckDB) ---------------------------------------------------------
 
 FILTER_INCIDENT_PERIOD_SQL = f"""
@@ -179,3 +209,19 @@ SELECT CAST(row_number() OVER (ORDER BY n_joined DESC, incident_id) AS INTEGER)
 FROM ({INCIDENT_FANOUT_PROFILE_SQL}) f
 ORDER BY n_joined DESC, incident_id LIMIT 20
 """
+
+LATE_INCIDENT_REPORTS_SQL = f"""
+SELECT DISTINCT incident_id, agency_id, incident_date, submission_date,
+       CAST(date_diff('day', DATE '{PERIOD_END[:10]}', CAST(submission_date AS DATE)) AS INTEGER) AS days_late
+FROM incident
+WHERE incident_date BETWEEN TIMESTAMP '{PERIOD_START}' AND TIMESTAMP '{PERIOD_END}'
+  AND submission_date > TIMESTAMP '{PERIOD_END}' + INTERVAL 30 DAY
+"""
+
+RESUBMITTED_INCIDENTS_SQL = """
+SELECT incident_id, count(*) AS n_versions, min(submission_date) AS first_submission,
+       max(submission_date) AS last_submission, count(DISTINCT cleared_except_id) > 1 AS clearance_changed
+FROM (SELECT DISTINCT * FROM incident)
+GROUP BY incident_id
+HAVING count(DISTINCT submission_date) > 1
+"""

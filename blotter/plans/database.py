@@ -26,7 +26,9 @@ from blotter.plans.documents import PERIOD_END, PERIOD_START, default_store
 from blotter.sources.documents import append_documents
 from blotter.sources.jdbc import jdbc_query_scan
 
-# Quoted lower-case identifiers, text compared as VARCHAR (some databases
+# An incident is a distinct (incident_id, incident_date): incident rows that
+# differ only in other columns must not double the joined rows. Identifiers
+# are quoted lower-case names; text is compared as VARCHAR (some databases
 # cannot compare large-object text directly).
 PORTABLE_QUERY = """
 SELECT i."incident_id" AS "incident_id", i."incident_date" AS "incident_date",
@@ -35,7 +37,7 @@ SELECT i."incident_id" AS "incident_id", i."incident_date" AS "incident_date",
   json_agg('{{"offense":' || json_str(CAST(t."offense_name" AS VARCHAR(32672)))
            || ',"weapon":{{"weapon":' || json_str(CAST(wt."weapon_name" AS VARCHAR(32672))) || '}}}}')
     AS "offenses"
-FROM incident i
+FROM (SELECT DISTINCT "incident_id", "incident_date" FROM incident) i
 JOIN offender o ON o."incident_id" = i."incident_id"
 JOIN offense f ON f."incident_id" = i."incident_id"
 JOIN offense_type t ON CAST(f."offense_code" AS VARCHAR(32672)) = CAST(t."offense_code" AS VARCHAR(32672))

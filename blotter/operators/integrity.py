@@ -177,7 +177,7 @@ def _deleted_rows(df: DataFrame, table: str, catalog: Catalog,
             out = referenced(out, fk.child_column, keys, flag)
             conds.append(F.col(flag))
     if not conds:
-        return out.limit(0)
+        return out.where(F.lit(False))
     hit = conds[0]
     for c in conds[1:]:
         hit = hit | c

@@ -50,6 +50,10 @@ class Table:
     lookup: bool = False  # a code list that is reloaded with every extract
     # (column, codes, replacement): whole-value recodes applied before typing.
     recodes: tuple[tuple[str, tuple[str, ...], str], ...] = ()
+    # Whether declared text lengths are a per-row load rule. Agency and code
+    # tables keep their lengths as catalog metadata only: their text is
+    # loaded as exported (names longer than the declared width included).
+    length_rule: bool = True
 
     @property
     def column_names(self) -> list[str]:
@@ -165,7 +169,7 @@ AGENCIES = Table("agencies", (
     _c("report_start_date", "date"),
     _varchar("dormant_flag", 1),
     _varchar("publishable_flag", 1),
-), ("agency_id",), HEADER_RULES["agencies"])
+), ("agency_id",), HEADER_RULES["agencies"], length_rule=False)
 
 REPORT_MONTH = Table("report_month", (
     _c("data_year", "int"),
@@ -181,7 +185,7 @@ REPORT_MONTH = Table("report_month", (
     _varchar("ddocname", 50),
     _c("did", "bigint", nullable=False),
     _c("month_pub_status", "int"),
-), ("did",), defaults={"update_flag": None, "orig_format": None})
+), ("did",), defaults={"update_flag": None, "orig_format": None}, length_rule=False)
 
 OFFENSE_TYPE = Table("offense_type", (
     _varchar("offense_code", 5, nullable=False),
@@ -192,14 +196,14 @@ OFFENSE_TYPE = Table("offense_type", (
     _varchar("hc_code", 5),
     _varchar("offense_category_name", 100),
     _char("offense_group", 5),
-), ("offense_code",), lookup=True)
+), ("offense_code",), lookup=True, length_rule=False)
 
 WEAPON_TYPE = Table("weapon_type", (
     _c("weapon_id", "bigint", nullable=False),
     _varchar("weapon_code", 3),
     _varchar("weapon_name", 100),
     _char("shr_flag", 1),
-), ("weapon_id",), lookup=True)
+), ("weapon_id",), lookup=True, length_rule=False)
 
 INCIDENT = Table("incident", (
     _c("data_year", "int"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.catalog import VICTIM_AGE_CODES, Table
-from blotter.functions.text import fit_char, fit_varchar, fits_length, parse_integer, recode
+from blotter.functions.text import fit_char, fit_varchar, fits_length, pad_to, parse_integer, recode
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
@@ -65,15 +65,22 @@ def fill_defaults(df: DataFrame, table: Table) -> DataFrame:
 
 def fit_strings(df: DataFrame, table: Table) -> DataFrame:
     """Pad CHAR(n) columns and cut blank excess of VARCHAR(n) columns; a value
-    too long for its column becomes null (flag it with ``too_long``)."""
-    fitted = {c.name: (fit_char(c.name, c.length) if c.fixed else fit_varchar(c.name, c.length))
-              for c in table.sized if c.name in df.columns}
+    too long for its column becomes null (flag it with ``too_long``). Tables
+    whose lengths are not a load rule only get short CHAR values padded."""
+    if table.length_rule:
+        fitted = {c.name: (fit_char(c.name, c.length) if c.fixed else fit_varchar(c.name, c.length))
+                  for c in table.sized if c.name in df.columns}
+    else:
+        fitted = {c.name: pad_to(c.name, c.length) for c in table.sized
+                  if c.fixed and c.name in df.columns}
     return df.select(*[fitted[c].alias(c) if c in fitted else F.col(c) for c in df.columns])
 
 
 def too_long(df: DataFrame, table: Table) -> Column:
     """True when some sized text column holds a value over its length once
     trailing blanks are ignored."""
+    if not table.length_rule:
+        return F.lit(False)
     checks = [~fits_length(c.name, c.length) for c in table.sized if c.name in df.columns]
     return F.greatest(*checks, F.lit(False)) if checks else F.lit(False)
 

@@ -280,8 +280,8 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
     again. Every judged table is checkpointed, so plans stay one pass deep.
     Whole rows are matched to the surviving tuples once at the end.
 
-    Returns (kept tables, counts DataFrame of (table_name, n_before, n_after),
-    number of passes that removed at least one row).
+    Returns (kept tables, removed rows per table, counts DataFrame of
+    (table_name, n_before, n_after), number of passes that removed rows).
     """
     fks = applicable_keys(tables, catalog)
     need = {n: sorted({fk.child_column for fk in fks if fk.child == n}
@@ -316,10 +316,10 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
         if not changed:
             break
         passes += 1
-    kept = {}
+    kept, removed = {}, {}
     for n, df in tables.items():
         if n not in children or sizes[n] == before[n]:
-            kept[n] = df
+            kept[n], removed[n] = df, df.where(F.lit(False))
             continue
         keys = current[n].select(*[F.col(c).alias(f"_s_{c}") for c in need[n]])
         cond = None
@@ -327,6 +327,7 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
             term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
             cond = term if cond is None else cond & term
         kept[n] = df.join(keys, cond, "left_semi")
+        removed[n] = df.join(keys, cond, "left_anti")
     parts = []
     for n, df in tables.items():
         if n in children:
@@ -340,4 +341,4 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
     counts = union_all(parts).groupBy("table_name").agg(
         F.sum("n_before").cast("bigint").alias("n_before"),
         F.sum("n_after").cast("bigint").alias("n_after"))
-    return kept, counts, passes
+    return kept, removed, counts, passes

@@ -98,7 +98,7 @@ def orphan_closure(spark: SparkSession, root: str, target: str | None = None) ->
     """Remove orphans along all foreign keys until none is left, write the
     kept rows of every table and report (n_before, n_removed, n_after, passes)."""
     tables = read_extract(spark, root)
-    kept, counts, passes = I.orphan_closure(tables, EXTRACT)
+    kept, _, counts, passes = I.orphan_closure(tables, EXTRACT)
     _write_tables(kept, target or fresh_dir(spark, "orphan-closure"))
     return counts.select("table_name", "n_before",
                          (F.col("n_before") - F.col("n_after")).alias("n_removed"), "n_after",

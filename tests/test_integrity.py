@@ -117,8 +117,9 @@ def test_orphan_closure_matches_brute_force(spark, seed):
         "victim": [(rnd.randint(700, 740), pick(10, 45)) for _ in range(40)],
         "rel": [(pick(700, 745), pick(500, 545)) for _ in range(40)],
     }
-    kept, _, passes = I.orphan_closure(_frames(spark, data), CHAIN)
+    kept, removed, _, passes = I.orphan_closure(_frames(spark, data), CHAIN)
     want, want_passes = _brute_closure(data)
     for t in data:
         assert sorted(map(tuple, kept[t].collect()), key=str) == sorted(want[t], key=str), t
+        assert kept[t].count() + removed[t].count() == len(data[t]), t
     assert passes == want_passes

@@ -129,10 +129,10 @@ def _varchar(name, n, nullable=True):
     return Column(name, "string", nullable, n, False)
 
 
-# Header repairs of the reference loader: per table, ordered, case-sensitive
-# literal replacements inside column names. Only the victim rule matches a
-# header of this extract; the others are kept for extracts that carry those
-# tables or spellings.
+# Header repairs: per table, ordered, case-sensitive literal replacements
+# inside raw column names, turning export spellings into declared names.
+# Only the victim rule matches a header of this extract; the others are kept
+# for extracts that carry those tables or spellings.
 HEADER_RULES: dict[str, tuple[tuple[str, str], ...]] = {
     "agencies": (("officer+male_civilian", "total"), ("officer+female_civilian", "total")),
     "bias_list": (("_category", "_name"),),

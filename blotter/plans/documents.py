@@ -34,7 +34,7 @@ from blotter.sources.documents import (append_documents, read_document_text,
                                        read_documents)
 from blotter.sources.extract import read_table
 
-# The reporting period of the reference's documents job: January 2023, with a
+# The default reporting period: January 2023, with a
 # bare end date that means midnight of 31 January.
 PERIOD_START = "2023-01-01 00:00:00"
 PERIOD_END = "2023-01-31 00:00:00"

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from blotter.functions.text import fit_char, fit_varchar, parse_integer
 from blotter.sources import csv as C
 
-# Any text except the one control character the CSV reader reserves as its
-# never-used null marker.
+# Any text except two control characters: the one the CSV reader reserves as
+# its never-used null marker, and NUL, which Spark's CSV parser uses as its
+# own "no character" marker and drops from quoted fields.
 TEXT = st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",),
-                                      exclude_characters="\x01"), max_size=8)
+                                      exclude_characters="\x00\x01"), max_size=8)
 BLANKY = st.text(alphabet=" 0123456789-+xXÑ\t", max_size=7)
 SETTINGS = settings(max_examples=25, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -128,3 +128,17 @@ def test_quarantine_counts_sum_to_input(spark, small, tmp_path):
     sums = {r.table_name: r.n for r in out.groupBy("table_name").agg(F.sum("n_rows").alias("n")).collect()}
     for name, n in sums.items():
         assert n == spark.read.parquet(os.path.join(small, f"{name}.parquet")).count(), name
+
+
+def test_inferred_types_with_pinned_columns(spark, tmp_path):
+    # Made-up victim-like rows: integers, a 64-bit id, decimals, codes, NA text.
+    path = _write(tmp_path / "v.csv",
+                  "a,b,c,d,e,pinned_int,pinned_text\n"
+                  "1,12345678901,1.5,NS,,7,3\n"
+                  "2,2,2,05,,,4\n"
+                  "3,3,NA,XX,,8,5\n")
+    df = C.csv_scan_inferred(spark, path, {"pinned_int": "bigint", "pinned_text": "string"})
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("a", "int"), ("b", "bigint"), ("c", "string"), ("d", "string"), ("e", "string"),
+        ("pinned_int", "bigint"), ("pinned_text", "string")]
+    assert sorted(r.c for r in df.collect()) == ["1.5", "2", "NA"]

@@ -6,11 +6,13 @@ are read whole. One streaming query unions the four streams and, for every
 micro-batch:
 
 1. appends the batch's rows to per-table state folders, one folder per batch
-   id, written with overwrite so a replayed batch replaces its own output;
+   id, written with overwrite so a replayed batch replaces its own output, and
+   partitioned by a hash bucket of the incident id (offense id for weapons);
 2. finds the incidents the batch touches (directly, or through an offense
    for weapon rows);
-3. rebuilds those incidents' documents from the full state with the batch
-   document builder, and writes them as that batch's document version.
+3. rebuilds those incidents' documents from the state buckets they fall in
+   with the batch document builder, and writes them as that batch's
+   document version.
 
 The current document of an (incident_id, incident_date) is its version from
 the latest batch. Since rows only ever arrive, a rebuilt document supersedes
@@ -70,8 +72,10 @@ class DocumentStream:
     """Paths and settings of one continuously maintained document set."""
 
     def __init__(self, spark: SparkSession, landing: dict[str, str], schemas: dict[str, T.StructType],
-                 lookups: dict[str, DataFrame], root: str, start=PERIOD_START, end=PERIOD_END):
+                 lookups: dict[str, DataFrame], root: str, start=PERIOD_START, end=PERIOD_END,
+                 buckets: int = 64):
         self.spark = spark
+        self.buckets = buckets
         self.landing = landing
         self.schemas = schemas
         self.lookups = lookups
@@ -89,20 +93,36 @@ class DocumentStream:
     def store(self) -> str:
         return os.path.join(self.root, "documents")
 
-    def state(self, table: str) -> DataFrame:
-        schema = _state_schema(self.schemas, table)
+    def _bucket(self, column: str):
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+
+    def state(self, table: str, buckets=None) -> DataFrame:
+        """Accumulated rows of a table, optionally only some buckets (the
+        state is partitioned by a hash bucket of its incident or offense id,
+        so a rebuild reads only the buckets a batch touches)."""
+        schema = T.StructType(list(_state_schema(self.schemas, table).fields)
+                              + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
         try:
-            return self.spark.read.schema(schema).parquet(self.state_path(table))
+            rows = self.spark.read.schema(schema).parquet(self.state_path(table))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+                rows = self.spark.createDataFrame([], schema)
+            else:
+                raise
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(*buckets))
+        return rows.drop("batch", "bucket")
+
+    def _touched_buckets(self, ids: DataFrame, column: str) -> list[int]:
+        return [r[0] for r in ids.select(self._bucket(column)).distinct().collect()]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for table in STREAMED_COLUMNS:
+            key = "offense_id" if table == "weapon" else "incident_id"
             rows = batch.where(F.col("table") == table).select(f"{table}.*")
-            rows.write.mode("overwrite").parquet(os.path.join(self.state_path(table), f"batch={batch_id}"))
+            (rows.withColumn("bucket", self._bucket(key)).write.mode("overwrite").partitionBy("bucket")
+             .parquet(os.path.join(self.state_path(table), f"batch={batch_id}")))
         touched = reduce(lambda a, b: a.unionByName(b), [
             batch.where(F.col("table") == "incident").select(F.col("incident.incident_id").alias("incident_id")),
             batch.where(F.col("table") == "offender").select(F.col("offender.incident_id").alias("incident_id")),
@@ -110,15 +130,21 @@ class DocumentStream:
             batch.where(F.col("table") == "weapon").select(F.col("weapon.offense_id").alias("offense_id"))
             .join(self.state("offense").select("offense_id", "incident_id"), "offense_id")
             .select("incident_id"),
-        ]).distinct()
-        t = DocumentTables(incident=self.state("incident"), offender=self.state("offender"),
-                           offense=self.state("offense"), offense_type=self.lookups["offense_type"],
-                           weapon=self.state("weapon"), weapon_type=self.lookups["weapon_type"])
+        ]).distinct().persist()
+        incident_buckets = self._touched_buckets(touched, "incident_id")
+        offenses = self.state("offense", incident_buckets).join(touched, "incident_id", "left_semi")
+        offense_buckets = self._touched_buckets(offenses.select("offense_id"), "offense_id")
+        t = DocumentTables(incident=self.state("incident", incident_buckets),
+                           offender=self.state("offender", incident_buckets),
+                           offense=offenses, offense_type=self.lookups["offense_type"],
+                           weapon=self.state("weapon", offense_buckets),
+                           weapon_type=self.lookups["weapon_type"])
         incidents = period_incidents(t, self.start, self.end).join(touched, "incident_id", "left_semi")
         docs = build_documents(t, incidents)
         (docs.write.mode("overwrite").option("ignoreNullFields", "false")
          .option("timestampNTZFormat", _TS_FORMAT)
          .json(os.path.join(self.store, f"batch={batch_id}")))
+        touched.unpersist()
         batch.unpersist()
 
     def run(self, max_files_per_trigger: int | None = None) -> None:

@@ -167,6 +167,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
                     .alias("component_id")))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that link to one of a smaller ``doc_id``; rows and columns stay as they are."""
+    linked = link_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(linked, "doc_id", "left_anti").select(docs.columns)
+
+
 def join_corpus(spark: SparkSession, root: str) -> DataFrame:
     """All documents, grouped by links of at least 75 percent shared five-word shingles."""
     return link_documents(read_table(spark, root, "documents"))

@@ -40,12 +40,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    """Hashes of all runs of SHINGLE_WORDS words, or of the whole list if it is shorter."""
+def run_hashes(words: list[bytes], k: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of all runs of ``k`` words, or of the whole list if it is shorter."""
     line = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
     ends = np.flatnonzero(line == 32)
     starts = np.r_[0, ends[:-1] + 1]
-    k = min(SHINGLE_WORDS, len(words))
+    k = min(k, len(words))
     starts, ends = starts[:len(words) - k + 1], ends[k - 1:]
     up, down = _powers_to(len(line) + 1)
     sums = np.zeros(len(line) + 1, dtype=np.uint64)
@@ -60,4 +60,4 @@ def shingles(text: str | None) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     last = max(1, len(words) - SHINGLE_WORDS + 1)
     return np.unique(np.concatenate([
-        _hashes(words[i:i + BLOCK_WORDS + SHINGLE_WORDS - 1]) for i in range(0, last, BLOCK_WORDS)]))
+        run_hashes(words[i:i + BLOCK_WORDS + SHINGLE_WORDS - 1]) for i in range(0, last, BLOCK_WORDS)]))

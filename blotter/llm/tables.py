@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import blotter
 from blotter.session import fresh_dir
@@ -31,13 +32,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package, which workers may not have installed."""
-    context = df.sparkSession.sparkContext
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, which may not have it installed."""
+    context = spark.sparkContext
     folder = os.path.dirname(os.path.abspath(blotter.__file__))
     if context.applicationId not in _shipped and os.path.isdir(folder):
         archive = os.path.join(tempfile.mkdtemp(prefix="blotter-package-"), "blotter")
         context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), "blotter"))
         _shipped.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)

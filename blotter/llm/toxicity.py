@@ -123,6 +123,25 @@ def without_copies(texts: list[str]) -> list[str]:
     return kept
 
 
+def fit_model(docs: DataFrame, labels: DataFrame) -> tuple[tuple[bytes, bytes], tuple[float, float]] | None:
+    """Both dictionaries and the curve; None without labelled texts of both classes."""
+    toxic, ordinary = labelled_sample(docs, labels)
+    if len(toxic) < 2 or len(ordinary) < 2:
+        return None
+    # Each half is judged by dictionaries of the other half; the final ones learn from both.
+    evidence, marks = [], []
+    for mine, other in ((0, 1), (1, 0)):
+        distance = CompressionDistance(*train_dictionaries(toxic[other::2], ordinary[other::2]))
+        evidence += [distance.evidence(t) for t in toxic[mine::2] + ordinary[mine::2]]
+        marks += [1.0] * len(toxic[mine::2]) + [0.0] * len(ordinary[mine::2])
+    return train_dictionaries(toxic, ordinary), fit_curve(np.array(evidence), np.array(marks))
+
+
+def _scores(texts: pa.Array, distance: CompressionDistance, curve: tuple[float, float]) -> np.ndarray:
+    evidence = np.array([distance.evidence(t.as_py()) for t in texts], dtype=np.float64)
+    return 1 / (1 + np.exp(-np.clip(curve[0] + curve[1] * np.sqrt(evidence), -30, 30)))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and the probability ``score`` that its text is toxic, for every row of ``docs``.
 
@@ -131,31 +150,32 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     both classes every score is 0. Rows with null or repeated ids are scored
     like any others, and other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    toxic, ordinary = labelled_sample(docs, labels)
-    spark = docs.sparkSession
-    if len(toxic) < 2 or len(ordinary) < 2:
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if (fitted := fit_model(docs, labels)) is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    # Each half is judged by dictionaries of the other half; the final ones learn from both.
-    evidence, marks = [], []
-    for mine, other in ((0, 1), (1, 0)):
-        distance = CompressionDistance(*train_dictionaries(toxic[other::2], ordinary[other::2]))
-        evidence += [distance.evidence(t) for t in toxic[mine::2] + ordinary[mine::2]]
-        marks += [1.0] * len(toxic[mine::2]) + [0.0] * len(ordinary[mine::2])
-    curve = fit_curve(np.array(evidence), np.array(marks))
-    dictionaries = train_dictionaries(toxic, ordinary)
-    model = spark.sparkContext.broadcast((dictionaries, curve))
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distance = CompressionDistance(*model.value[0])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(_scores(batch["text"], distance, model.value[1]))], ["doc_id", "score"])
+
+    return map_batches(docs, run, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns; see ``score_documents``."""
+    if (fitted := fit_model(docs, labels)) is None:
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (both, (start, slope)) = model.value
-        distance = CompressionDistance(*both)
+        distance = CompressionDistance(*model.value[0])
         for batch in batches:
-            evidence = np.array([distance.evidence(t.as_py()) for t in batch["text"]], dtype=np.float64)
-            score = 1 / (1 + np.exp(-np.clip(start + slope * np.sqrt(evidence), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(score)], ["doc_id", "score"])
+            yield batch.filter(pa.array(_scores(batch["text"], distance, model.value[1]) < least))
 
-    return map_batches(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, score double")
+    return map_batches(docs, run, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

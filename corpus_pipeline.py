@@ -27,8 +27,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with every secret replaced by a mask, and lengths to match."""
-    masked = secret_scan.mask_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    changed = F.col("text").contains(secret_scan.MASK)
+    return secret_scan.mask_secrets(docs).withColumn(
+        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

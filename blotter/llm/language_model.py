@@ -201,7 +201,7 @@ def fit_weights(seen: np.ndarray, rounds: int = 60) -> np.ndarray:
     for _ in range(rounds):
         shares = weights[kind] * odds
         shares *= (number / shares.sum(1))[:, None]
-        sums = np.stack([np.bincount(kind, shares[:, c], CONTEXTS) for c in range(3)], axis=1)
+        sums = np.stack([np.bincount(kind, shares[:, c], CONTEXTS) for c in range(3)], axis=1).astype(np.float64)
         # One observation for the even estimate keeps every word possible.
         sums += np.array([0, 0, 1.0])
         weights = np.where(sums.sum(1, keepdims=True) > 1.5, sums / sums.sum(1, keepdims=True), weights)

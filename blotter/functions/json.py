@@ -1,16 +1,15 @@
 """Struct and JSON functions for documents.
 
 ``build_object`` is ``json_build_object``: ordered keys, nested objects and
-null values kept. ``row_to_json`` renders a whole row the way a relational
+null values kept. ``to_json_text`` renders a row the way a relational
 database's row-to-JSON does: null fields are written as null and timestamps as
 whole-second ISO text without a zone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Write options that keep null fields and print zone-free timestamps as
 # yyyy-MM-ddTHH:mm:ss, matching the database's row-to-JSON text.
@@ -21,6 +20,18 @@ JSON_OPTIONS = {
 }
 
 
+# Stored documents are read back as rows, so they keep every digit of a second.
+STORE_OPTIONS = JSON_OPTIONS | {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# Reads both.
+READ_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+
 def build_object(**fields) -> Column:
     """An object with the given keys in order; values are columns, names, or
     further objects."""
@@ -32,21 +43,3 @@ def to_json_text(c, keep_nulls: bool = True) -> Column:
     """JSON text of a struct or array column."""
     c = F.col(c) if isinstance(c, str) else c
     return F.to_json(c, JSON_OPTIONS if keep_nulls else {})
-
-
-def row_to_json(df: DataFrame, name: str = "incident_json", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Replace each row by one JSON object of all its columns, in order; arrays
-    stay arrays. Columns in ``keep`` are kept beside the JSON text."""
-    doc = to_json_text(F.struct(*[F.col(c) for c in df.columns]))
-    return df.select(*keep, doc.alias(name))
-
-
-def with_json_column(df: DataFrame, name: str = "incident_json") -> DataFrame:
-    """Keep every column and add the whole row as JSON text."""
-    return df.withColumn(name, to_json_text(F.struct(*[F.col(c) for c in df.columns])))
-
-
-def parse_json(c, schema: T.DataType | str) -> Column:
-    """Parse JSON text into a nested column of the given schema."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, schema)

@@ -55,7 +55,7 @@ def recode(c, codes: Iterable[str], to: str) -> Column:
     return F.when(c.isin(*codes), F.lit(to)).otherwise(c)
 
 
-_INT_PATTERN = r"^-?[0-9]+$"
+_INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def parse_integer(c, type_: str = "smallint") -> Column:
@@ -70,4 +70,4 @@ def parse_digits(c, type_: str = "int") -> Column:
     """Read trimmed text made only of digits as a non-negative integer;
     anything else (codes, signs, junk) gives null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast(type_))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast(type_))

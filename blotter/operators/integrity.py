@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.catalog import Catalog, ForeignKey
-from blotter.session import BROADCAST_MAX_ROWS, cut_lineage, has_at_most
+from blotter.session import cut_lineage
 
 VIOLATIONS_SCHEMA = "table_name string, rule string, key string, n_rows bigint"
 
@@ -48,19 +48,15 @@ def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: r["n"] for r in rows}
 
 
-def _keys(parent: DataFrame, column: str, lookup: bool = False, alias: str = "_k") -> DataFrame:
-    """Distinct non-null values of a parent column. A code lookup is
-    broadcast once a bounded count proves it small; any other parent is left
-    to Spark, which broadcasts only what its size statistics or the measured
-    shuffle output (adaptive execution) show to be small."""
-    keys = parent.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    return F.broadcast(keys) if lookup and has_at_most(parent, BROADCAST_MAX_ROWS) else keys
+def _keys(parent: DataFrame, column: str, alias: str = "_k") -> DataFrame:
+    """Distinct non-null values of a parent column. Spark broadcasts them only
+    if its size statistics or the measured shuffle output show them to be small."""
+    return parent.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str,
-            lookup: bool = False) -> DataFrame:
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null ``column`` equals no parent value."""
-    keys = _keys(parent, parent_column, lookup)
+    keys = _keys(parent, parent_column)
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_k"), "left_anti"))
 
@@ -127,8 +123,7 @@ def check_foreign_keys(tables: dict[str, DataFrame], catalog: Catalog) -> DataFr
     non-null reference names no parent row."""
     parts = []
     for fk in applicable_keys(tables, catalog):
-        bad = orphans(tables[fk.child], fk.child_column, tables[fk.parent], fk.parent_column,
-                      catalog[fk.parent].lookup)
+        bad = orphans(tables[fk.child], fk.child_column, tables[fk.parent], fk.parent_column)
         parts.append(bad.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(fk.child).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
             F.lit(fk.parent).alias("parent_table"), F.lit(fk.parent_column).alias("parent_column"),
@@ -248,8 +243,6 @@ def delete_blockers(tables: dict[str, DataFrame], catalog: Catalog, table: str,
         if fk.cascade or fk.child not in tables:
             continue
         keys = requested.select(F.col(fk.parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        if has_at_most(keys, BROADCAST_MAX_ROWS):
-            keys = F.broadcast(keys)
         refs = tables[fk.child].join(keys, F.col(fk.child_column) == F.col("_k"), "left_semi")
         parts.append(refs.groupBy(fk.child_column).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(table).alias("parent_table"),
@@ -267,7 +260,7 @@ def _row_sums(frames: dict[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: r["n"] for r in rows}
 
 
-def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: int = 100):
+def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog):
     """Remove orphans along every foreign key, pass after pass, until a pass
     removes nothing. Each pass judges every table against the rows kept at
     the start of the pass; a row is an orphan when a non-null reference
@@ -293,7 +286,7 @@ def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog, max_passes: i
     before = dict(sizes)
     changed = set(current)
     passes = 0
-    for _ in range(max_passes):
+    while True:
         judged = {n for n in children if any(fk.child == n and fk.parent in changed for fk in fks)}
         keysets = {}
         for fk in fks:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import lookup_join
 
 
 def as_timestamp(value) -> F.Column:
@@ -57,7 +56,7 @@ def decode_offense_types(offense: DataFrame, offense_type: DataFrame) -> DataFra
     """Offenses with their type name; codes match exactly (case and blanks
     matter) and offenses with an unknown code drop out."""
     names = offense_type.select("offense_code", "offense_name")
-    return lookup_join(offense_rows(offense), names, "offense_code")
+    return offense_rows(offense).join(names, "offense_code")
 
 
 def offense_weapons(offense: DataFrame, weapon: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def offense_weapons(offense: DataFrame, weapon: DataFrame) -> DataFrame:
 def decode_weapon_types(weapon: DataFrame, weapon_type: DataFrame) -> DataFrame:
     """Distinct offense-weapon rows with the weapon name; unknown weapon ids drop out."""
     names = weapon_type.select("weapon_id", "weapon_name")
-    return lookup_join(weapon_rows(weapon), names, "weapon_id")
+    return weapon_rows(weapon).join(names, "weapon_id")
 
 
 def offense_weapon_pairs(offense: DataFrame, offense_type: DataFrame,

@@ -10,7 +10,7 @@ higher-order array functions. The result is the same multiset, sorted so that
 it repeats from run to run.
 
 Exact repeated child rows are dropped inside the same aggregation: entries
-carry the child's row key, so ``array_distinct`` removes exactly the copies,
+carry the child's row key, so ``collect_set`` removes exactly the copies,
 and the key is projected away afterwards. No separate ``distinct`` shuffle is
 needed.
 """
@@ -42,7 +42,7 @@ def offense_entry(offense="offense", weapon="weapon") -> Column:
 def gather_offenders(offenders: DataFrame, age_width: int | None = 3) -> DataFrame:
     """(incident_id, offenders): distinct offender entries of each incident,
     sorted by offender_id then age_num, nulls first."""
-    entries = F.array_distinct(F.collect_list(offender_entry(age_width)))
+    entries = F.collect_set(offender_entry(age_width))
     return (offenders.groupBy("incident_id")
             .agg(F.sort_array(entries).alias("offenders")))
 
@@ -52,7 +52,7 @@ def gather_offenses(pairs: DataFrame) -> DataFrame:
     pair, sorted by offense then weapon, nulls first. Two offenses that look
     alike stay two entries."""
     keyed = F.struct("offense_id", "weapon_id", "offense", "weapon")
-    entries = F.array_distinct(F.collect_list(keyed))
+    entries = F.collect_set(keyed)
     named = F.transform(entries, lambda e: offense_entry(e["offense"], e["weapon"]))
     return (pairs.groupBy("incident_id")
             .agg(F.sort_array(named).alias("offenses")))
@@ -75,13 +75,7 @@ def repeat_each(arr: Column, times: Column) -> Column:
     return F.flatten(F.transform(arr, lambda x: F.array_repeat(x, times)))
 
 
-def repeat_whole(arr: Column, times: Column) -> Column:
-    """[a, b] repeated 2 times -> [a, b, a, b]."""
-    return F.flatten(F.array_repeat(arr, times))
-
-
 def cross_arrays(offenders: Column, offenses: Column) -> tuple[Column, Column]:
-    """The two arrays of the m*k joined rows, each sorted ascending."""
+    """The two arrays of the m*k joined rows; sorted arrays stay sorted."""
     m, k = F.size(offenders), F.size(offenses)
-    return (F.sort_array(repeat_each(offenders, k)),
-            F.sort_array(repeat_whole(offenses, m)))
+    return repeat_each(offenders, k), repeat_each(offenses, m)

@@ -24,12 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.json import JSON_OPTIONS, to_json_text
+from blotter.functions.json import JSON_OPTIONS, STORE_OPTIONS, to_json_text
 from blotter.functions.text import parse_digits
 from blotter.operators.joins import filter_period
 from blotter.operators.nesting import (OFFENDERS_TYPE, OFFENSES_TYPE, cross_arrays,
                                        gather_offenders, gather_offenses, offense_entry)
-from blotter.session import fresh_dir, lookup_join, work_dir
+from blotter.session import fresh_dir, work_dir
 from blotter.sources.documents import (append_documents, read_document_text,
                                        read_documents)
 from blotter.sources.extract import read_table
@@ -70,10 +70,10 @@ def pairs_for(t: DocumentTables, ids: DataFrame | None = None) -> DataFrame:
     offense = t.offense.select("offense_id", "incident_id", "offense_code")
     if ids is not None:
         offense = offense.join(ids, "incident_id", "left_semi")
-    named = lookup_join(offense, t.offense_type.select("offense_code", "offense_name"),
+    named = offense.join(t.offense_type.select("offense_code", "offense_name"),
                         "offense_code")
     with_weapon = named.join(t.weapon.select("offense_id", "weapon_id"), "offense_id")
-    decoded = lookup_join(with_weapon, t.weapon_type.select("weapon_id", "weapon_name"),
+    decoded = with_weapon.join(t.weapon_type.select("weapon_id", "weapon_name"),
                           "weapon_id")
     return decoded.select("offense_id", "incident_id", "weapon_id",
                           F.col("offense_name").alias("offense"),
@@ -97,8 +97,9 @@ def build_documents(t: DocumentTables, incidents: DataFrame) -> DataFrame:
     joined = incidents.join(offenders, "incident_id").join(offenses, "incident_id")
     o, p = cross_arrays(F.col("offenders"), F.col("offenses"))
     extra = [c for c in incidents.columns if c not in ("incident_id", "incident_date")]
-    return joined.select(*extra, "incident_id", "incident_date",
-                         o.alias("offenders"), p.alias("offenses"))
+    # New names first: inside a lambda, Spark would take "offenders" for the new column.
+    return joined.select(*extra, "incident_id", "incident_date", o.alias("all_offenders"), p.alias("all_offenses")) \
+        .withColumnsRenamed({"all_offenders": "offenders", "all_offenses": "offenses"})
 
 
 def documents(t: DocumentTables, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
@@ -302,7 +303,7 @@ def incident_documents_by_month(spark: SparkSession, root: str, year: int = 2023
     t = DocumentTables.read(spark, root)
     docs = build_documents(t, month_incidents(t, year))
     target = target or fresh_dir(spark, "documents-by-month")
-    docs.write.mode("errorifexists").partitionBy("month").options(**JSON_OPTIONS).json(target)
+    docs.write.mode("errorifexists").partitionBy("month").options(**STORE_OPTIONS).json(target)
     stored = read_documents(spark, target, schema=DOCUMENT_SCHEMA + ", month int")
     return stored.select("month", "incident_id", "incident_date", "offenders", "offenses")
 

@@ -139,7 +139,7 @@ def quarantine_bad_rows(spark: SparkSession, root: str, target: str | None = Non
         labelled = label_rows(read_table(spark, root, name), EXTRACT[name])
         path = os.path.join(target, name)
         labelled.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(labelled.schema).parquet(path)
         parts.append(written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(name).alias("table_name"), "outcome", "n_rows"))
     return I.union_all(parts)

@@ -1,5 +1,4 @@
-"""Session-level helpers: the shared work folder, fresh output folders and
-size-checked broadcasts.
+"""Session-level helpers: the shared work folder and fresh output folders.
 
 Jobs that must cut lineage or stage intermediate tables write them under the
 folder the cluster names in ``spark.checkpoint.dir``. A local session with no
@@ -15,15 +14,11 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Session setting that remembers the private folder of a local session.
 LOCAL_WORK_KEY = "blotter.local.workDir"
 
-# Lookups are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -66,18 +61,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = staged.checkpoint(eager=True)
     staged.unpersist()
     return out
-
-
-def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when ``df`` holds at most ``n`` rows; reads at most n+1 rows."""
-    return df.limit(n + 1).count() <= n
-
-
-def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``df`` with a code lookup, broadcasting the lookup when its size is
-    proven small; otherwise a regular shuffle join (which AQE may still turn
-    into a broadcast at run time)."""
-    if has_at_most(lookup, max_rows):
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)

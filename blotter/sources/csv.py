@@ -141,6 +141,8 @@ def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables)
         name = os.path.basename(p)
         stem, ext = os.path.splitext(name)
         if ext.lower() == ".csv":
+            if stem.lower() in found:
+                raise ValueError(f"two files for table {stem.lower()}: {found[stem.lower()][0]} and {name}")
             found[stem.lower()] = (name, p)
     missing = [t for t in tables if t not in found]
     if missing:

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.text import parse_integer
 from blotter.plans import loading
 from blotter.sources import batches as B
 from blotter.sources import csv as C
@@ -142,3 +143,44 @@ def test_inferred_types_with_pinned_columns(spark, tmp_path):
         ("a", "int"), ("b", "bigint"), ("c", "string"), ("d", "string"), ("e", "string"),
         ("pinned_int", "bigint"), ("pinned_text", "string")]
     assert sorted(r.c for r in df.collect()) == ["1.5", "2", "NA"]
+
+
+def test_append_keeps_other_tables_and_writes_only_new_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+    a, b = (spark.createDataFrame([(1, n)], "id long, name string") for n in ("a", "b"))
+    B.write_batch(spark, store, {"a": a, "b": b})
+    new = spark.createDataFrame([(2, "new")], "id long, name string")
+    loading.append_extract(spark, store, {"a": new}, {"a": "id"})
+    assert sorted(map(tuple, B.read_committed(spark, store, "a").collect())) == [(1, "a"), (2, "new")]
+    assert B.read_committed(spark, store, "b").collect()[0]["name"] == "b"
+
+
+def test_append_refuses_incoming_rows_that_share_a_key(spark, tmp_path):
+    store = str(tmp_path / "store")
+    B.write_batch(spark, store, {"a": spark.createDataFrame([(1, "a")], "id long, name string")})
+    twice = spark.createDataFrame([(2, "x"), (2, "y")], "id long, name string")
+    with pytest.raises(ValueError, match="share a key in a"):
+        loading.append_extract(spark, store, {"a": twice}, {"a": "id"})
+    assert B.read_committed(spark, store, "a").count() == 1
+
+
+def test_commit_fails_when_another_writer_was_faster(spark, tmp_path):
+    store = str(tmp_path / "store")
+    B.commit(spark, store, "first", after=0)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        B.commit(spark, store, "second", after=0)
+    assert B.current_batch(spark, store) == "first"
+
+
+def test_two_files_for_one_table_are_an_error(spark, tmp_path):
+    folder = tmp_path / "QA-2023"
+    folder.mkdir()
+    for name in ("Incident.csv", "INCIDENT.csv"):
+        (folder / name).write_text("id\n1\n")
+    with pytest.raises(ValueError, match="two files for table incident"):
+        C.manifest_scan(spark, str(tmp_path), "QA", 2023, ["incident"])
+
+
+def test_a_trailing_line_break_is_not_part_of_an_integer(spark):
+    row = spark.range(1).select(parse_integer(F.lit("12\n")).alias("broken"), parse_integer(F.lit(" -12 ")).alias("right"))
+    assert tuple(row.first()) == (None, -12)

@@ -1,9 +1,13 @@
 """Stored documents: appends keep every copy, the collection reads back with
 the expected nested schema."""
 
+import datetime
 import json
 
+import pytest
+
 from blotter.plans import documents
+from blotter.sources.documents import merge_documents
 
 
 def test_appended_twice_means_two_copies(spark, small):
@@ -23,3 +27,13 @@ def test_inferred_document_schema(spark, small):
         "offenders[].offender_id": "bigint", "offenders[].age_num": "string", "offenses": "array",
         "offenses[].offense": "string", "offenses[].weapon": "struct", "offenses[].weapon.weapon": "string",
     }
+
+
+def test_merges_keep_fractions_and_refuse_different_documents_of_one_key(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "id long, at timestamp_ntz"
+    at = datetime.datetime(2023, 1, 5, 10, 11, 12, 500000)
+    merged = merge_documents(spark, store, spark.createDataFrame([(1, at), (1, at)], schema), "id")
+    assert [tuple(r) for r in merged.collect()] == [(1, at)]
+    two = spark.createDataFrame([(2, at), (2, at.replace(day=6))], schema)
+    with pytest.raises(Exception, match="different documents share id 2"):
+        merge_documents(spark, store, two, "id")

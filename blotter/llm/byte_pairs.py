@@ -29,8 +29,10 @@ from blotter.llm.tables import map_batches, read_table
 # Rust's \s is the White_Space property; this library's \s has a few more characters.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                  r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-CACHED_WORDS = 400_000
-BATCH_CHARACTERS = 2_000_000
+# Words are put together anew from their pieces, which cost the queries, so more pieces are kept.
+CACHED_WORDS = 250_000
+CACHED_PIECES = 1_000_000
+BATCH_CHARACTERS = 3_000_000
 
 # A place is a word's number times 2^20 plus the byte offset in it; "following"
 # is the place of the next token. Merged-away places keep a null token.
@@ -113,10 +115,11 @@ class BytePairs:
             words = self.split(text) if self.uneven(text) or text[:1] == " " or text[-1:] == " " \
                 else text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split(text)
             split.append(words)
-        new = set().union(*split) - self.words.keys()
         if len(self.words) > CACHED_WORDS:
-            self.words, self.pieces = {}, {}
-            new = set().union(*split)
+            self.words = {}
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces = {}
+        new = set().union(*split) - self.words.keys()
         cut = {word: self.split(word) for word in new}
         self._merge(set().union(*cut.values()) - self.pieces.keys())
         for word, pieces in cut.items():

@@ -30,9 +30,9 @@ from blotter.llm.tables import map_batches, read_table
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                  r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 # Words are put together anew from their pieces, which cost the queries, so more pieces are kept.
-CACHED_WORDS = 250_000
-CACHED_PIECES = 1_000_000
-BATCH_CHARACTERS = 3_000_000
+CACHED_WORDS = 200_000
+CACHED_PIECES = 400_000
+BATCH_CHARACTERS = 2_000_000
 
 # A place is a word's number times 2^20 plus the byte offset in it; "following"
 # is the place of the next token. Merged-away places keep a null token.

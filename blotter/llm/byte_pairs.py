@@ -3,9 +3,9 @@
 Each partition keeps a small DuckDB database of the vocabulary and of every pair
 of tokens that merge. A recursive query holds one row per token position of each
 new word, joins neighbours with the merge table and contracts each word's
-leftmost pair of minimum rank until no pair merges. Decoding joins ids with the
-vocabulary and puts the bytes together in order. Words seen before come from a
+leftmost pair of minimum rank until no pair merges. Words seen before come from a
 cache of bounded size, so a query's work follows the number of different words.
+Decoding joins ids with the vocabulary and puts the bytes together in order.
 
 The time for a single run of letters without a space grows with the square of
 its length.
@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,34 +34,42 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Spac
 CACHED_WORDS = 200_000
 CACHED_PIECES = 400_000
 BATCH_CHARACTERS = 2_000_000
-
-# A place is a word's number times 2^20 plus the byte offset in it; "following"
-# is the place of the next token. Merged-away places keep a null token.
-MERGE_WORDS = """
-WITH RECURSIVE state USING KEY (place) AS (
-  SELECT (word << 20) + nth AS place, (word << 20) + nth + 1 AS following, id AS token
-  FROM (SELECT word, unnest(range(octet_length(bytes))) AS nth, hex(bytes) AS hex FROM words) spelled
-  JOIN vocabulary v ON v.hex = substr(spelled.hex, 2 * nth + 1, 2)
+DECODED_TOKENS = 500_000
+
+# A place is a word's number times 2^20 plus the byte offset in it; "best" is the
+# merged token's id times 2^20 plus the offset of its first part, -1 at the start
+# and null once no pair merges. "before" is the place of the token on the left.
+# The rows of all rounds are held until the end, so long words take several queries.
+ROUNDS = 32
+MERGE_WORDS = f"""
+WITH RECURSIVE state AS (
+  SELECT (word << 20) + generate_subscripts(ids, 1) AS place, unnest(ids)::BIGINT AS token,
+         -1::BIGINT AS best, NULL::BIGINT AS before, 0 AS round
+  FROM words
   UNION ALL (
-    WITH best AS (
-      SELECT a.place >> 20 AS word,
-             min((merged << 40) + ((a.place & 1048575) << 20) + (a.following & 1048575)) AS pair,
-             arg_min(b.following, (merged << 40) + (a.place & 1048575)) AS following
-      FROM state a JOIN state b ON b.place = a.following JOIN merges ON tokens = (a.token << 20) + b.token
-      GROUP BY 1)
-    SELECT place,
-           CASE WHEN (place & 1048575) = ((pair >> 20) & 1048575) THEN best.following ELSE state.following END,
-           CASE WHEN (place & 1048575) = ((pair >> 20) & 1048575) THEN pair >> 40
-                WHEN (place & 1048575) = (pair & 1048575) THEN NULL ELSE token END
-    FROM state JOIN best ON (place >> 20) = word WHERE token IS NOT NULL))
-SELECT place >> 20 AS word, list(token::INTEGER ORDER BY place) AS ids
-FROM state WHERE token IS NOT NULL GROUP BY 1
+    WITH contracted AS (
+      SELECT place, CASE WHEN place & 1048575 = best & 1048575 AND round > 0 THEN best >> 20 ELSE token END AS token, round
+      FROM state
+      WHERE best IS NOT NULL AND round <= {ROUNDS}
+            AND (round = 0 OR before IS NULL OR before <> (place >> 20 << 20) + (best & 1048575))),
+    neighbours AS (
+      SELECT place, token, round, lag(place) OVER by_place AS before,
+             CASE WHEN lead(place) OVER by_place >> 20 = place >> 20
+                  THEN (token << 20) + lead(token) OVER by_place END AS tokens
+      FROM contracted WINDOW by_place AS (ORDER BY place)),
+    pairs AS (SELECT place, token, before, merged, round FROM neighbours LEFT JOIN merges USING (tokens)),
+    leftmost AS (
+      SELECT place >> 20 AS word, min((merged << 20) + (place & 1048575)) AS best
+      FROM pairs WHERE merged IS NOT NULL GROUP BY 1)
+    SELECT place, token, best, before, round + 1 FROM pairs LEFT JOIN leftmost ON place >> 20 = word))
+SELECT place >> 20 AS word, list(token::INTEGER ORDER BY place) AS ids, any_value(best) IS NULL AS finished
+FROM state WHERE best IS NULL OR round = {ROUNDS + 1} GROUP BY 1
 """
 
-DECODE_WORDS = """
-SELECT word, count(hex) = count(*) AS known, unhex(string_agg(hex, '' ORDER BY nth)) AS bytes
-FROM (SELECT word, unnest(ids) AS id, generate_subscripts(ids, 1) AS nth FROM words) LEFT JOIN vocabulary USING (id)
-GROUP BY word
+DECODE_TEXTS = """
+SELECT text, count(*) AS known, unhex(array_to_string(list(hex ORDER BY nth), '')) AS bytes
+FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS nth FROM texts) JOIN vocabulary USING (id)
+GROUP BY text
 """
 
 
@@ -70,13 +79,11 @@ class BytePairs:
     def __init__(self, ranks: str):
         tokens = [line.split() for line in ranks.splitlines() if line]
         self.by_bytes = {base64.b64decode(t): int(i) for t, i in tokens}
+        self.by_byte = np.array([self.by_bytes.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.uneven = regex.compile(r" \s|\s ").search
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
-        self.begins_word = np.zeros(max(self.by_bytes.values(), default=0) + 1, dtype=bool)
-        self.begins_word[[i for t, i in self.by_bytes.items() if t[:1] == b" "]] = True
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         self.db.register("ranks", pa.table({"bytes": pa.array(list(self.by_bytes), pa.binary()),
                                             "id": pa.array(list(self.by_bytes.values()), pa.int64())}))
@@ -86,26 +93,34 @@ class BytePairs:
             FROM (SELECT id, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) whole
             JOIN vocabulary a ON a.hex = left(whole.hex, cut) JOIN vocabulary b ON b.hex = substr(whole.hex, cut + 1)""")
 
-    def _rows(self, query: str, words: pa.Table) -> pa.Table:
-        self.db.register("words", words)
-        return self.db.sql(query).to_arrow_table()
-
     def _merge(self, pieces: Iterable[str]) -> None:
         """Add pieces to the cache; a piece that is a token itself is not merged."""
-        rest = []
+        names, rest = [], []
         for piece in pieces:
             raw = piece.encode("utf-8", "surrogatepass")
             if (token := self.by_bytes.get(raw)) is not None:
-                self.pieces[piece] = np.int32(token).tobytes()
+                self.pieces[piece] = token.to_bytes(4, "little")
             else:
-                rest.append((piece, raw))
-        if rest:
-            found = self._rows(MERGE_WORDS, pa.table({
-                "word": pa.array(range(len(rest)), pa.int64()), "bytes": pa.array([raw for _, raw in rest], pa.binary())}))
-            ids = found["ids"].combine_chunks()
-            flat, ends = ids.flatten().to_numpy().astype(np.int32).tobytes(), np.cumsum([0, *ids.value_lengths().to_numpy()]) * 4
-            for word, start, end in zip(found["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                self.pieces[rest[word][0]] = flat[start:end]
+                names.append(piece)
+                rest.append(raw)
+        words = np.arange(len(rest))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rest)]).astype(np.int32)),
+                                       pa.array(self.by_byte[np.frombuffer(b"".join(rest), dtype=np.uint8)]))
+        while len(words):
+            self.db.register("words", pa.table({"word": pa.array(words), "ids": ids}))
+            found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
+            done = found.filter(found["finished"])
+            lists = done["ids"].combine_chunks()
+            flat, ends = lists.flatten().to_numpy().tobytes(), np.cumsum([0, *lists.value_lengths().to_numpy()]) * 4
+            for word, start, end in zip(done["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                self.pieces[names[word]] = flat[start:end]
+            unfinished = found.filter(pc.invert(found["finished"]))
+            words, ids = unfinished["word"].to_numpy(), unfinished["ids"]
+
+    def _cut(self, word: str) -> list[str]:
+        """The pieces of a word; plain letters after at most one space are one piece."""
+        letters = word[1:] if word[:1] == " " else word
+        return [word] if letters.isascii() and letters.isalpha() else self.split(word)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, with no special tokens."""
@@ -120,33 +135,23 @@ class BytePairs:
         if len(self.pieces) > CACHED_PIECES:
             self.pieces = {}
         new = set().union(*split) - self.words.keys()
-        cut = {word: self.split(word) for word in new}
+        cut = {word: self._cut(word) for word in new}
         self._merge(set().union(*cut.values()) - self.pieces.keys())
         for word, pieces in cut.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
-        return [np.frombuffer(b"".join([self.words[w] for w in words]), dtype=np.int32) for words in split]
+            self.words[word] = self.pieces[word] if len(pieces) == 1 else b"".join([self.pieces[p] for p in pieces])
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<i4") for words in split]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of token ids; unknown ids are an error."""
-        split = []
-        for ids in texts:
-            if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.begins_word):
-                raise ValueError("token ids outside the vocabulary")
-            starts = (np.flatnonzero(self.begins_word[ids]) * 4).tolist()
-            raw, starts = ids.astype(np.int32).tobytes(), [0] * (not starts or starts[0] > 0) + starts
-            split.append([raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)], strict=True)] if raw else [])
-        if len(self.decoded) > CACHED_WORDS:
-            self.decoded = {}
-        new = list(set().union(*split) - self.decoded.keys())
-        if new:
-            ends = np.cumsum([0, *(len(w) // 4 for w in new)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(new), dtype=np.int32)))
-            found = self._rows(DECODE_WORDS, pa.table({"word": pa.array(range(len(new)), pa.int64()), "ids": ids}))
-            if not all(found["known"].to_pylist()):
-                raise ValueError("token ids outside the vocabulary")
-            for word, raw in zip(found["word"].to_pylist(), found["bytes"].to_pylist(), strict=True):
-                self.decoded[new[word]] = raw
-        return [b"".join([self.decoded[w] for w in words]) for words in split]
+        if len(texts) == 1 and len(texts[0]) > DECODED_TOKENS:  # a very long text, part by part
+            parts = range(0, len(texts[0]), DECODED_TOKENS)
+            return [b"".join([self.decode([texts[0][i:i + DECODED_TOKENS]])[0] for i in parts])]
+        self.db.register("texts", pa.table({"text": pa.array(range(len(texts)), pa.int64()), "ids": _int_lists(texts)}))
+        found = self.db.sql(DECODE_TEXTS).to_arrow_table()
+        if sum(found["known"].to_pylist()) != sum(map(len, texts)):
+            raise ValueError("token ids outside the vocabulary")
+        decoded = dict(zip(found["text"].to_pylist(), found["bytes"].to_pylist(), strict=True))
+        return [decoded.get(i, b"") for i in range(len(texts))]
 
 
 _codecs: dict[str, BytePairs] = {}

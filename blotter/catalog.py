@@ -9,7 +9,7 @@ export them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -313,6 +313,66 @@ EXTRACT = Catalog(
     ),
 )
 
+# Property, arrests and injuries, which a CSV extract carries besides.
+PROP_DESC_TYPE = Table("prop_desc_type", (
+    _c("prop_desc_id", "bigint"),
+    _char("prop_desc_code", 2),
+    _varchar("prop_desc_name", 100),
+), ("prop_desc_id",), lookup=True)
+
+PROPERTY = Table("property", (
+    _c("data_year", "int"),
+    _c("property_id", "bigint"),
+    _c("incident_id", "bigint"),
+    _c("prop_loss_id", "bigint"),
+    _c("stolen_count", "smallint"),
+    _c("recovered_count", "smallint"),
+), ("property_id",))
+
+PROPERTY_DESC = Table("property_desc", (
+    _c("data_year", "int"),
+    _c("property_id", "bigint"),
+    _c("prop_desc_id", "bigint"),
+    _c("property_value", "bigint"),
+    _c("date_recovered", "timestamp_ntz"),
+    _c("property_desc_row_id", "bigint"),
+), ("property_id", "prop_desc_id"))
+
+ARRESTEE = Table("arrestee", (
+    _c("data_year", "int"),
+    _c("arrestee_id", "bigint"),
+    _c("incident_id", "bigint"),
+    _c("arrestee_seq_num", "bigint"),
+    _c("arrest_date", "timestamp_ntz"),
+    _c("arrest_type_id", "bigint"),
+    _char("multiple_indicator", 1),
+    _varchar("offense_code", 5),
+    _c("age_id", "bigint"),
+    _c("age_num", "smallint"),
+    _char("sex_code", 1),
+    _c("race_id", "bigint"),
+    _c("ethnicity_id", "bigint"),
+    _char("resident_code", 1),
+    _char("under_18_disposition_code", 1),
+    _char("clearance_ind", 1),
+    _c("age_range_low_num", "smallint"),
+    _c("age_range_high_num", "smallint"),
+), ("arrestee_id",))
+
+VICTIM_INJURY = Table("victim_injury", (
+    _c("data_year", "int"),
+    _c("victim_id", "bigint"),
+    _c("injury_id", "bigint"),
+), ("victim_id", "injury_id"))
+
+# Raw CSV files are held to every declared text length, those of agency and
+# code tables included.
+CSV_EXTRACT = Catalog(
+    tables=tuple(replace(t, length_rule=True) for t in (
+        *EXTRACT.tables, PROP_DESC_TYPE, PROPERTY, PROPERTY_DESC, ARRESTEE, VICTIM_INJURY)),
+    foreign_keys=EXTRACT.foreign_keys,
+)
+
 # Tables that hang below an incident (facts and bridges, not lookups or agencies).
 INCIDENT_LEVEL = ("report_month", "incident", "offense", "offender", "victim", "weapon",
                   "victim_offense", "victim_offender_rel")

@@ -71,3 +71,17 @@ def parse_digits(c, type_: str = "int") -> Column:
     anything else (codes, signs, junk) gives null."""
     t = F.trim(_col(c))
     return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast(type_))
+
+
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+
+
+def iso_date(c) -> Column:
+    """Dates written like 05-JAN-23 as 2023-01-05; years 70 to 99 are 19xx. Any
+    other text passes through."""
+    c = _col(c)
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.upper(F.substring(c, 4, 3)))
+    year = F.substring(c, 8, 2)
+    return F.when(c.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z") & (month > 0), F.concat(
+        F.when(year >= "70", F.lit("19")).otherwise(F.lit("20")), year, F.lit("-"),
+        F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.substring(c, 1, 2))).otherwise(c)

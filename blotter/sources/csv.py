@@ -70,12 +70,18 @@ def text_schema(names) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def csv_scan(spark: SparkSession, paths, names=None) -> DataFrame:
-    """Read CSV files as text columns. Without ``names`` the header of the
-    first file names the columns."""
+def csv_scan(spark: SparkSession, paths, names=None, line_breaks: bool = True) -> DataFrame:
+    """Read CSV files as text columns. Without ``names`` the files' own header
+    names the columns; files with another header than the first are an error.
+    Without ``line_breaks`` inside fields, several tasks read a large file."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    names = names or read_header(spark, paths[0])
-    return spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(names)).csv(paths)
+    if names is None:
+        names = read_header(spark, paths[0])
+        for path in paths[1:]:
+            if read_header(spark, path) != names:
+                raise ValueError(f"{path} has another header than {paths[0]}")
+    return (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks)
+            .schema(text_schema(names)).csv(paths))
 
 
 def checked_header(names, columns, path: str) -> list[str]:
@@ -131,10 +137,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [r.path for r in listing.collect()]
 
 
-def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables) -> dict[str, tuple[str, DataFrame]]:
+def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables,
+                  without_line_breaks=frozenset()) -> dict[str, tuple[str, DataFrame]]:
     """Find each table's CSV file under ``{root}/{state}-{year}/`` by its
     lower-cased file stem and read it as text columns. Returns
-    {table: (file name, DataFrame)}; a listed table without a file is an error."""
+    {table: (file name, DataFrame)}; a listed table without a file is an error.
+    Tables ``without_line_breaks`` in their fields are read by several tasks."""
     folder = os.path.join(root, f"{state}-{year}")
     found = {}
     for p in list_files(spark, folder):
@@ -147,7 +155,7 @@ def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables)
     missing = [t for t in tables if t not in found]
     if missing:
         raise FileNotFoundError(f"no file for table(s) {', '.join(missing)} under {folder}")
-    return {t: (found[t][0], csv_scan(spark, found[t][1])) for t in tables}
+    return {t: (found[t][0], csv_scan(spark, found[t][1], line_breaks=t not in without_line_breaks)) for t in tables}
 
 
 def as_text(df: DataFrame) -> DataFrame:

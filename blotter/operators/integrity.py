@@ -3,8 +3,7 @@ through declared constraints, run as Spark jobs over whole tables.
 
 All checks return DataFrames and union their parts, so one action computes
 every rule: no per-key driver loop and no collect. Parent key sets are
-reduced to distinct values before they meet a child; lookups and other
-parents proven small are broadcast, large parents are shuffle-joined.
+reduced to distinct values before they meet a child.
 Aggregations combine map-side first, so a hot key value (one agency holding a
 tenth of all incidents) is counted in every task before the shuffle.
 """
@@ -39,15 +38,6 @@ def row_counts(name: str, frames: dict[str, DataFrame], label: str = "table_name
     return union_all(parts).groupBy(label).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
 
 
-def count_all(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several DataFrames in one job (one small row each)."""
-    if not frames:
-        return {}
-    rows = union_all([df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("name"), "n")
-                      for n, df in frames.items()]).collect()
-    return {r["name"]: r["n"] for r in rows}
-
-
 def _keys(parent: DataFrame, column: str, alias: str = "_k") -> DataFrame:
     """Distinct non-null values of a parent column. Spark broadcasts them only
     if its size statistics or the measured shuffle output show them to be small."""
@@ -251,87 +241,42 @@ def delete_blockers(tables: dict[str, DataFrame], catalog: Catalog, table: str,
     return union_all(parts)
 
 
-def _row_sums(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Rows represented by narrow tuple tables (sum of ``_rows``), one job."""
-    if not frames:
-        return {}
-    rows = union_all([df.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n"))
-                      .select(F.lit(n).alias("name"), "n") for n, df in frames.items()]).collect()
-    return {r["name"]: r["n"] for r in rows}
-
-
 def orphan_closure(tables: dict[str, DataFrame], catalog: Catalog):
     """Remove orphans along every foreign key, pass after pass, until a pass
     removes nothing. Each pass judges every table against the rows kept at
     the start of the pass; a row is an orphan when a non-null reference
     equals no value held by a kept parent row.
 
-    Whether a row survives depends only on its key and reference columns, so
-    the fixed point is computed on narrow, distinct tuples of those columns
-    (with their row counts) rather than on whole rows, and after the first
-    pass only tables whose parents lost rows in the previous pass are judged
-    again. Every judged table is checkpointed, so plans stay one pass deep.
-    Whole rows are matched to the surviving tuples once at the end.
+    One sweep from parents to children gives the same result. A value that no
+    parent row holds is lost from the start (pass 0), a value whose holders all
+    go is lost with the last of them, and a row goes one pass after the first of
+    its references is lost. Only the parents' key values, with the pass that
+    loses them, are checkpointed between levels.
 
     Returns (kept tables, removed rows per table, counts DataFrame of
     (table_name, n_before, n_after), number of passes that removed rows).
     """
     fks = applicable_keys(tables, catalog)
-    need = {n: sorted({fk.child_column for fk in fks if fk.child == n}
-                      | {fk.parent_column for fk in fks if fk.parent == n}) for n in tables}
-    current = {n: df.groupBy(*need[n]).agg(F.count(F.lit(1)).alias("_rows"))
-               for n, df in tables.items() if need[n]}
-    children = {n for n in current if any(fk.child == n for fk in fks)}
-    sizes = count_all({n: tables[n] for n in children})
-    before = dict(sizes)
-    changed = set(current)
-    passes = 0
-    while True:
-        judged = {n for n in children if any(fk.child == n and fk.parent in changed for fk in fks)}
-        keysets = {}
-        for fk in fks:
-            k = (fk.parent, fk.parent_column)
-            if fk.child in judged and k not in keysets:
-                keysets[k] = (current[fk.parent].select(F.col(fk.parent_column).alias("_k"))
-                              .where(F.col("_k").isNotNull()).distinct())
-        judged_out = {}
-        for name in judged:
-            out = current[name]
-            for i, fk in enumerate([fk for fk in fks if fk.child == name]):
-                flag = f"_hit{i}"
-                out = referenced(out, fk.child_column, keysets[(fk.parent, fk.parent_column)], flag)
-                out = out.where(F.col(fk.child_column).isNull() | F.col(flag)).drop(flag)
-            judged_out[name] = cut_lineage(out)
-        new_sizes = _row_sums(judged_out)
-        changed = {n for n, v in new_sizes.items() if v != sizes[n]}
-        current.update(judged_out)
-        sizes.update(new_sizes)
-        if not changed:
-            break
-        passes += 1
-    kept, removed = {}, {}
-    for n, df in tables.items():
-        if n not in children or sizes[n] == before[n]:
-            kept[n], removed[n] = df, df.where(F.lit(False))
-            continue
-        keys = current[n].select(*[F.col(c).alias(f"_s_{c}") for c in need[n]])
-        cond = None
-        for c in need[n]:
-            term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-            cond = term if cond is None else cond & term
-        kept[n] = df.join(keys, cond, "left_semi")
-        removed[n] = df.join(keys, cond, "left_anti")
-    parts = []
-    for n, df in tables.items():
-        if n in children:
-            after = current[n].agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("v"))
-        else:
-            after = df.agg(F.count(F.lit(1)).alias("v"))
-        parts.append(df.agg(F.count(F.lit(1)).alias("v")).select(
-            F.lit(n).alias("table_name"), F.col("v").alias("n_before"), F.lit(0).cast("bigint").alias("n_after")))
-        parts.append(after.select(F.lit(n).alias("table_name"), F.lit(0).cast("bigint").alias("n_before"),
-                                  F.col("v").alias("n_after")))
-    counts = union_all(parts).groupBy("table_name").agg(
-        F.sum("n_before").cast("bigint").alias("n_before"),
-        F.sum("n_after").cast("bigint").alias("n_after"))
-    return kept, removed, counts, passes
+    judged: dict[str, DataFrame] = {}
+    lost: dict[tuple[str, str], DataFrame] = {}  # _k, _lost: the pass, or -1 for a value that stays
+    for name in [t for t in catalog.level_order() if t in tables]:
+        rows, passes = tables[name], [F.lit(None).cast("int"), F.lit(None).cast("int")]
+        for i, fk in enumerate(fk for fk in fks if fk.child == name):
+            if fk.parent == name:
+                raise ValueError(f"{name} refers to itself, which a single sweep can't resolve")
+            values = lost[(fk.parent, fk.parent_column)].withColumnRenamed("_lost", f"_lost{i}")
+            rows = rows.join(values, F.col(fk.child_column) == F.col("_k"), "left").drop("_k")
+            at = F.coalesce(F.col(f"_lost{i}"), F.lit(0))
+            passes.append(F.when(F.col(fk.child_column).isNotNull() & (at >= 0), at))
+        judged[name] = rows.select(*tables[name].columns, (F.least(*passes) + 1).alias("_pass"))
+        for column in sorted({fk.parent_column for fk in fks if fk.parent == name}):
+            lost[(name, column)] = cut_lineage(
+                judged[name].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k"))
+                .agg(F.when(F.count("_pass") == F.count(F.lit(1)), F.max("_pass")).otherwise(-1).alias("_lost")))
+    totals = cut_lineage(union_all([
+        df.agg(F.count(F.lit(1)).alias("n_before"), F.count_if(F.col("_pass").isNull()).alias("n_after"),
+               F.max("_pass").alias("passes")).select(F.lit(name).alias("table_name"), "*")
+        for name, df in judged.items()]))
+    kept = {n: df.where(F.col("_pass").isNull()).drop("_pass") for n, df in judged.items()}
+    removed = {n: df.where(F.col("_pass").isNotNull()).drop("_pass") for n, df in judged.items()}
+    return kept, removed, totals.drop("passes"), totals.agg(F.max("passes")).first()[0] or 0

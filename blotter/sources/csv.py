@@ -80,6 +80,8 @@ def csv_scan(spark: SparkSession, paths, names=None, line_breaks: bool = True) -
         for path in paths[1:]:
             if read_header(spark, path) != names:
                 raise ValueError(f"{path} has another header than {paths[0]}")
+    if len({n.lower() for n in names}) < len(names):
+        raise ValueError(f"{paths[0]}: header names a column twice")
     return (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks)
             .schema(text_schema(names)).csv(paths))
 

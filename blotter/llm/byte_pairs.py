@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import duckdb
@@ -30,9 +31,10 @@ from blotter.llm.tables import map_batches, read_table
 # Rust's \s is the White_Space property; this library's \s has a few more characters.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                  r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-# Words are put together anew from their pieces, which cost the queries, so more pieces are kept.
-CACHED_WORDS = 200_000
-CACHED_PIECES = 400_000
+# The same for ASCII texts, where plain ranges are faster than properties.
+ASCII_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"""
+                 r"""|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
+CACHED_PIECES = 600_000
 BATCH_CHARACTERS = 2_000_000
 DECODED_TOKENS = 500_000
 
@@ -81,9 +83,8 @@ class BytePairs:
         self.by_bytes = {base64.b64decode(t): int(i) for t, i in tokens}
         self.by_byte = np.array([self.by_bytes.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.uneven = regex.compile(r" \s|\s ").search
+        self.split_ascii = re.compile(ASCII_PATTERN).findall
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         self.db.register("ranks", pa.table({"bytes": pa.array(list(self.by_bytes), pa.binary()),
                                             "id": pa.array(list(self.by_bytes.values()), pa.int64())}))
@@ -117,29 +118,13 @@ class BytePairs:
             unfinished = found.filter(pc.invert(found["finished"]))
             words, ids = unfinished["word"].to_numpy(), unfinished["ids"]
 
-    def _cut(self, word: str) -> list[str]:
-        """The pieces of a word; plain letters after at most one space are one piece."""
-        letters = word[1:] if word[:1] == " " else word
-        return [word] if letters.isascii() and letters.isalpha() else self.split(word)
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, with no special tokens."""
-        split = []
-        for text in texts:
-            # Where single spaces are the only white space next to a space, no piece crosses one.
-            words = self.split(text) if self.uneven(text) or text[:1] == " " or text[-1:] == " " \
-                else text.replace(" ", "\0 ").split("\0") if "\0" not in text else self.split(text)
-            split.append(words)
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
+        split = [self.split_ascii(text) if text.isascii() else self.split(text) for text in texts]
         if len(self.pieces) > CACHED_PIECES:
             self.pieces = {}
-        new = set().union(*split) - self.words.keys()
-        cut = {word: self._cut(word) for word in new}
-        self._merge(set().union(*cut.values()) - self.pieces.keys())
-        for word, pieces in cut.items():
-            self.words[word] = self.pieces[word] if len(pieces) == 1 else b"".join([self.pieces[p] for p in pieces])
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<i4") for words in split]
+        self._merge(set().union(*split) - self.pieces.keys())
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), dtype="<i4") for pieces in split]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of token ids; unknown ids are an error."""

@@ -8,10 +8,15 @@ At the similarity threshold that happens in nearly half of all cells; with
 CELLS cells a linked pair is missed with a chance of about 1 in 100,000, and
 far less often above the threshold.
 
-Copies are joined as one set. Within a signature, members are paired with the
-signature's first and last member only, which keeps hot groups linear and
-their links connected. Pairs then pass two exact bounds (sizes, and the parity
-of hashed shingles) before their whole sets are compared.
+Copies are joined as one set. Within a signature, members are first paired with
+the signature's first and last member. These pairs pass two exact bounds (sizes,
+and the parity of hashed shingles) before their whole sets are compared, and
+their links settle most signatures: all members are in one group. Where they are
+not, every member is compared with all members of other groups. Members are split
+into parts of bounded size, and the others stream past each part, so a hot
+signature is shared by many tasks. The first such stream carries sketches only
+and names the members with a partner inside both bounds; the second carries the
+whole sets of these. Tasks report links that join groups, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ CELL_ELEMENTS = 6.0
 # Sizes within this ratio form a band; sets that can link into the next band sign in both.
 BAND_RATIO = 1.5
 SKETCH_BITS = 1024
+# Shingles that a part of a signature's members has on average at most.
+PART_SHINGLES = 1 << 19
 
 PROFILE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, "
                   "sketch array<long>, signatures array<long>")
@@ -109,12 +116,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["doc_id"], _lists([shingles(text.as_py()) for text in batch["text"]])], ["doc_id", "shingles"])
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that share a signature and pass both exact bounds."""
+def shared_signatures(profiles: DataFrame) -> DataFrame:
+    """Each document's signatures that others share, with their first and last document and number of members."""
     signed = profiles.select("doc_id", F.explode("signatures").alias("signature"))
-    ends = signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .where("first < last")
-    pairs = signed.join(ends, "signature").select(F.explode(F.array(
+    ends = signed.groupBy("signature").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("members")).where("first < last")
+    return signed.join(ends, "signature")
+
+
+def candidate_pairs(shared: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a signature's first or last document and another that pass both exact bounds."""
+    pairs = shared.select(F.explode(F.array(
         F.struct(F.col("first").alias("a"), F.col("doc_id").alias("b")),
         F.struct(F.col("doc_id").alias("a"), F.col("last").alias("b")))).alias("pair")) \
         .select("pair.*").where("a < b").distinct()
@@ -132,10 +144,128 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b"))
 
 
-def similar(shared: Column, n_a: Column, n_b: Column) -> Column:
+def similar(shared: Column | np.ndarray, n_a: Column | np.ndarray, n_b: Column | int) -> Column | np.ndarray:
     return 100 * shared >= SIMILARITY * (n_a + n_b - shared)
 
 
+class Sketches:
+    """Some members of a signature; finds those with a partner of another group inside both bounds."""
+
+    def __init__(self, rows: pa.Table):
+        self.signature = rows["signature"][0].as_py()
+        self.ids, self.groups, self.sizes = (rows[c].to_numpy().copy() for c in ("doc_id", "component", "n_shingles"))
+        self.sketches = rows["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        self.named = np.zeros(len(rows), dtype=bool)
+
+    def near(self, group: int, size: int, sketch: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero((self.groups != group) & (100 * np.minimum(self.sizes, size) >= SIMILARITY * np.maximum(self.sizes, size)))
+        differing = np.bitwise_count(self.sketches[at] ^ sketch).sum(axis=1, dtype=np.int64)
+        return at[(100 + SIMILARITY) * differing <= (100 - SIMILARITY) * (self.sizes[at] + size)]
+
+    def meet(self, others: Sketches, i: int) -> list[tuple[int, int]]:
+        """The signature and id of row ``i`` of ``others`` and of its partners, each partner once."""
+        at = self.near(others.groups[i], others.sizes[i], others.sketches[i])
+        new = at[~self.named[at]]
+        self.named[new] = True
+        return [(self.signature, doc_id) for doc_id in [*self.ids[new].tolist(), *others.ids[i:i + 1].tolist()]] if len(at) else []
+
+
+class Sets(Sketches):
+    """The same with whole sets; joins groups by links."""
+
+    def __init__(self, rows: pa.Table):
+        super().__init__(rows)
+        lists = rows["shingles"].combine_chunks()
+        ends = np.cumsum([0, *lists.value_lengths().to_numpy()])
+        flat = lists.flatten().to_numpy().view(np.uint64)
+        self.sets = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        # Rows that repeat an id may differ in text, so sizes and sketches come from the set itself.
+        self.sizes, self.sketches = np.diff(ends), np.stack([parity_sketch(s) for s in self.sets])
+        self.joined: dict[int, int] = {}
+
+    def meet(self, others: Sets, i: int) -> list[tuple[int, int]]:
+        """Links from the group of row ``i`` of ``others`` to all other groups with a similar member."""
+        group, hashes = int(others.groups[i]), others.sets[i]
+        while group in self.joined:
+            group = self.joined[group]
+        at = self.near(group, len(hashes), others.sketches[i])
+        if not len(at):
+            return []
+        values = np.concatenate([self.sets[j] for j in at])
+        same = hashes[np.searchsorted(hashes, values).clip(max=len(hashes) - 1)] == values
+        both = np.add.reduceat(same, np.r_[0, np.cumsum(self.sizes[at])[:-1]], dtype=np.int64)
+        found = np.unique(self.groups[at[similar(both, self.sizes[at], len(hashes))]])
+        self.groups[np.isin(self.groups, found)] = group
+        self.joined.update(dict.fromkeys(found.tolist(), group))
+        return [(group, other) for other in found.tolist()]
+
+
+def _past_parts(kind: type[Sketches]):
+    """Stream each part's visitors past its members; rows come sorted by part, members first."""
+
+    def within(held: list[pa.RecordBatch]) -> tuple[Sketches, list[tuple[int, int]]]:
+        part = kind(pa.Table.from_batches(held))
+        names, which, counts = np.unique(part.groups, return_inverse=True, return_counts=True)
+        # Every pair of groups has a side outside the largest one.
+        outside, rows = np.flatnonzero(which != counts.argmax()), kind(pa.Table.from_batches(held))
+        return part, [pair for i in outside for pair in part.meet(rows, i)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, part = None, [], None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in ("signature", "part", "visits")], axis=1)
+            starts, pairs = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)]), []
+            for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+                if key != (new := tuple(keys[start][:2])):
+                    pairs += within(held)[1] if held else []
+                    key, held, part = new, [], None
+                rows = batch.slice(start, end - start)
+                if not keys[start][2]:
+                    held.append(rows)
+                    continue
+                if held:
+                    part, found = within(held)
+                    pairs, held = pairs + found, []
+                if part:
+                    visitors = kind(pa.Table.from_batches([rows]))
+                    pairs += [pair for i in range(len(rows)) for pair in part.meet(visitors, i)]
+            yield output(pairs)
+        if held:
+            yield output(within(held)[1])
+
+    def output(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return run
+
+
+def links_between(groups: DataFrame, shared: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join ``groups`` wherever documents of several groups share a signature."""
+    grouped = profiles.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    # Up to three members have all been compared with the first and the last.
+    members = shared.where("members > 3").select("signature", "doc_id").join(grouped, "doc_id")
+    unsettled = members.groupBy("signature").agg(
+        F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"),
+        F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("signature", "parts")
+    members = staged(members.join(unsettled, "signature").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")), "unsettled-members")
+    # Two parts meet once: in the higher one if their numbers add up to an odd sum, else in the lower one.
+    met = F.filter(F.sequence(F.lit(0), F.col("parts") - 1),
+                   lambda part: (part == F.col("own")) | (((part + F.col("own")) % 2 == 1) == (part > F.col("own"))))
+
+    def past_parts(rows: DataFrame, kind: type[Sketches]) -> DataFrame:
+        streams = rows.withColumn("part", F.explode(met)).withColumn("visits", (F.col("part") != F.col("own")).cast("int")) \
+            .drop("own", "parts").repartition("signature", "part").sortWithinPartitions("signature", "part", "visits")
+        return map_batches(streams, _past_parts(kind), "a long, b long")
+
+    members = members.join(profiles.select("doc_id", "sketch"), "doc_id")
+    near = staged(past_parts(members, Sketches).distinct().toDF("signature", "doc_id"), "near-members")
+    sets = map_batches(docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi"), _sets,
+                       "doc_id long, shingles array<long>")
+    return past_parts(members.join(near, ["signature", "doc_id"], "left_semi").join(sets, "doc_id"), Sets)
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Each document with its number of shingles and its group of linked documents.
 
@@ -150,7 +280,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     same = ["n_shingles", "set_a", "set_b"]
     classes = profiles.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     distinct = profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    pairs = staged(candidate_pairs(distinct), "candidate-pairs")
+    common = staged(shared_signatures(distinct), "shared-signatures")
+    pairs = staged(candidate_pairs(common, distinct), "candidate-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = map_batches(docs.join(wanted, "doc_id", "left_semi"), _sets, "doc_id long, shingles array<long>")
@@ -159,7 +290,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_of_b")), "b")
              .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_of_a")), "a")
              .where(similar(shared, F.col("n_a"), F.col("n_b"))))
-    groups = connected_components(links)
+    groups = staged(connected_components(links), "first-groups")
+    groups = connected_components(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links_between(groups, common, distinct, docs)))
     return (profiles.select("doc_id", *same).join(classes, same, "left")
             .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
             .select("doc_id", "n_shingles",

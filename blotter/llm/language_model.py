@@ -29,8 +29,6 @@ from blotter.llm.tables import map_batches, read_table, ship_package, staged
 BLOCK_BYTES = 12_000_000
 # Words and pairs that one group of questions asks for, on average at most.
 GROUP_TOKENS = 1 << 21
-# The mixture's weights are learned on at most this many blocks.
-WEIGHT_BLOCKS = 8
 CONTEXTS = 48  # classes of context frequency: its number of binary digits
 RATIO_STEPS = 4  # for each doubling, when weights are learned
 END = np.uint64(0)
@@ -232,11 +230,10 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     even = 1 / (known + 1)
     join = _with_answers(buckets)
 
-    def met(chosen: Column) -> DataFrame:
-        """Blocks with their answers, in one exchange."""
-        return (blocks.where(chosen).withColumn("last", F.lit(1))
-                .unionByName(answers.where(chosen).withColumn("last", F.lit(0)), allowMissingColumns=True)
-                .repartition("block").sortWithinPartitions("block", "last"))
+    # Blocks with their answers, in one exchange.
+    met = (blocks.withColumn("last", F.lit(1))
+           .unionByName(answers.where("block IS NOT NULL").withColumn("last", F.lit(0)), allowMissingColumns=True)
+           .repartition("block").sortWithinPartitions("block", "last"))
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, (pair, context, word) in join(batches):
@@ -247,8 +244,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
             seen, number = np.unique(np.stack([kind, *steps], axis=1).astype(np.int64), axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*seen.T, number)], ["kind", "pair", "word", "number"])
 
-    chosen = [r["block"] for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(WEIGHT_BLOCKS).collect()]
-    observed = map_batches(met(F.col("block").isin(chosen)), observe, "kind long, pair long, word long, number long")
+    observed = map_batches(met, observe, "kind long, pair long, word long, number long")
     seen = observed.groupBy("kind", "pair", "word").agg(F.sum("number")).collect()
     weights = fit_weights(np.array(seen, dtype=np.float64).reshape(-1, 4))
 
@@ -262,7 +258,7 @@ def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
                  *(pa.array(np.add.reduceat(x, block.starts)) for x in ((word > 0).astype(np.int64), base, mixed))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = map_batches(met(F.col("block").isNotNull()), score,
+    scored = map_batches(met, score,
                          "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 

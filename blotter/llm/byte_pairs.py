@@ -38,33 +38,34 @@ CACHED_PIECES = 600_000
 BATCH_CHARACTERS = 2_000_000
 DECODED_TOKENS = 500_000
 
-# A place is a word's number times 2^20 plus the byte offset in it; "best" is the
-# merged token's id times 2^20 plus the offset of its first part, -1 at the start
+# A place is a word's number times 2^31 plus the byte offset in it; "best" is the
+# merged token's id times 2^31 plus the offset of its first part, -1 at the start
 # and null once no pair merges. "before" is the place of the token on the left.
 # The rows of all rounds are held until the end, so long words take several queries.
 ROUNDS = 32
+OFFSET = (1 << 31) - 1  # no text is longer
 MERGE_WORDS = f"""
 WITH RECURSIVE state AS (
-  SELECT (word << 20) + generate_subscripts(ids, 1) AS place, unnest(ids)::BIGINT AS token,
+  SELECT (word << 31) + generate_subscripts(ids, 1) AS place, unnest(ids)::BIGINT AS token,
          -1::BIGINT AS best, NULL::BIGINT AS before, 0 AS round
   FROM words
   UNION ALL (
     WITH contracted AS (
-      SELECT place, CASE WHEN place & 1048575 = best & 1048575 AND round > 0 THEN best >> 20 ELSE token END AS token, round
+      SELECT place, CASE WHEN place & {OFFSET} = best & {OFFSET} AND round > 0 THEN best >> 31 ELSE token END AS token, round
       FROM state
       WHERE best IS NOT NULL AND round <= {ROUNDS}
-            AND (round = 0 OR before IS NULL OR before <> (place >> 20 << 20) + (best & 1048575))),
+            AND (round = 0 OR before IS NULL OR before <> (place >> 31 << 31) + (best & {OFFSET}))),
     neighbours AS (
       SELECT place, token, round, lag(place) OVER by_place AS before,
-             CASE WHEN lead(place) OVER by_place >> 20 = place >> 20
+             CASE WHEN lead(place) OVER by_place >> 31 = place >> 31
                   THEN (token << 20) + lead(token) OVER by_place END AS tokens
       FROM contracted WINDOW by_place AS (ORDER BY place)),
     pairs AS (SELECT place, token, before, merged, round FROM neighbours LEFT JOIN merges USING (tokens)),
     leftmost AS (
-      SELECT place >> 20 AS word, min((merged << 20) + (place & 1048575)) AS best
+      SELECT place >> 31 AS word, min((merged << 31) + (place & {OFFSET})) AS best
       FROM pairs WHERE merged IS NOT NULL GROUP BY 1)
-    SELECT place, token, best, before, round + 1 FROM pairs LEFT JOIN leftmost ON place >> 20 = word))
-SELECT place >> 20 AS word, list(token::INTEGER ORDER BY place) AS ids, any_value(best) IS NULL AS finished
+    SELECT place, token, best, before, round + 1 FROM pairs LEFT JOIN leftmost ON place >> 31 = word))
+SELECT place >> 31 AS word, list(token::INTEGER ORDER BY place) AS ids, any_value(best) IS NULL AS finished
 FROM state WHERE best IS NULL OR round = {ROUNDS + 1} GROUP BY 1
 """
 

@@ -4,7 +4,7 @@ Rows are dealt into blocks of about BLOCK_ROWS by a hash of their id. Within a
 block each tree is an array of hash strings (sides of random planes), sorted. A
 query descends to its longest matching prefix in every tree; then all trees
 ascend together, one bit at a time, until the rows under the matched prefixes
-make up SHARE of the block's distinct vectors. These candidates are measured
+make up SHARE of the block's distinct vectors, and enough to fill the answer. These candidates are measured
 exactly, and each query's best rows of all blocks are merged.
 
 The share is what recall costs when vectors have no structure to exploit: with
@@ -44,6 +44,7 @@ class HashForest:
         nth = np.arange(len(ids)) - np.repeat(starts, np.diff(np.r_[starts, len(ids)]))
         kept = order[by_group[nth < keep]]
         self.ids, self.vectors = ids[kept], vectors[kept]
+        self.enough = max(SHARE * len(kept), min(keep, len(kept)))
         self.middle = self.vectors.mean(0)
         self.planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], TREES * DEPTH))
         codes = self.codes(self.vectors)
@@ -56,14 +57,14 @@ class HashForest:
         return sides @ (1 << np.arange(DEPTH - 1, -1, -1))
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
-        code, enough = self.codes(query[None])[0], SHARE * len(self.ids)
+        code = self.codes(query[None])[0]
         found = np.zeros(len(self.ids), dtype=bool)
         for level in range(DEPTH, -1, -1):
             low = code >> (DEPTH - level) << (DEPTH - level)
             for tree in range(TREES):
                 start, end = np.searchsorted(self.sorted[:, tree], (low[tree], low[tree] + (1 << (DEPTH - level))))
                 found[self.rows[start:end, tree]] = True
-            if found.sum() >= enough:
+            if found.sum() >= self.enough:
                 break
         return np.flatnonzero(found)
 

@@ -136,10 +136,8 @@ def _ask(buckets: int):
         for batch in batches:
             for row in batch.to_pylist():
                 for kind, bucket, keys, counts in Block(row, buckets).questions():
-                    # 32 more bits tell pairs of a bucket apart; words, which are scored exactly, keep all.
-                    short = keys.tobytes() if kind == WORDS else (keys >> np.uint64(32)).astype(np.uint32).tobytes()
                     yield pa.RecordBatch.from_pylist([{
-                        "kind": kind, "bucket": bucket, "block": row["block"], "keys": short, "data": _pack(counts)}], schema=schema)
+                        "kind": kind, "bucket": bucket, "block": row["block"], "keys": keys.tobytes(), "data": _pack(counts)}], schema=schema)
 
     return run
 
@@ -147,7 +145,7 @@ def _ask(buckets: int):
 def _answer(asked: pa.Table) -> pa.Table:
     """Sum the counts of all blocks for a bucket, and send each block those it asked for."""
     kind, bucket = asked["kind"][0].as_py(), asked["bucket"][0].as_py()
-    keys = [np.frombuffer(k, dtype=np.uint64 if kind == WORDS else np.uint32) for k in asked["keys"].to_pylist()]
+    keys = [np.frombuffer(k, dtype=np.uint64) for k in asked["keys"].to_pylist()]
     _, which = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([_unpack(d) for d in asked["data"].to_pylist()])
     totals = np.zeros(which.max() + 1, dtype=np.int64)

@@ -9,7 +9,7 @@ export them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -50,10 +50,6 @@ class Table:
     lookup: bool = False  # a code list that is reloaded with every extract
     # (column, codes, replacement): whole-value recodes applied before typing.
     recodes: tuple[tuple[str, tuple[str, ...], str], ...] = ()
-    # Whether declared text lengths are a per-row load rule. Agency and code
-    # tables keep their lengths as catalog metadata only: their text is
-    # loaded as exported (names longer than the declared width included).
-    length_rule: bool = True
 
     @property
     def column_names(self) -> list[str]:
@@ -169,7 +165,7 @@ AGENCIES = Table("agencies", (
     _c("report_start_date", "date"),
     _varchar("dormant_flag", 1),
     _varchar("publishable_flag", 1),
-), ("agency_id",), HEADER_RULES["agencies"], length_rule=False)
+), ("agency_id",), HEADER_RULES["agencies"])
 
 REPORT_MONTH = Table("report_month", (
     _c("data_year", "int"),
@@ -185,7 +181,7 @@ REPORT_MONTH = Table("report_month", (
     _varchar("ddocname", 50),
     _c("did", "bigint", nullable=False),
     _c("month_pub_status", "int"),
-), ("did",), defaults={"update_flag": None, "orig_format": None}, length_rule=False)
+), ("did",), defaults={"update_flag": None, "orig_format": None})
 
 OFFENSE_TYPE = Table("offense_type", (
     _varchar("offense_code", 5, nullable=False),
@@ -196,14 +192,14 @@ OFFENSE_TYPE = Table("offense_type", (
     _varchar("hc_code", 5),
     _varchar("offense_category_name", 100),
     _char("offense_group", 5),
-), ("offense_code",), lookup=True, length_rule=False)
+), ("offense_code",), lookup=True)
 
 WEAPON_TYPE = Table("weapon_type", (
     _c("weapon_id", "bigint", nullable=False),
     _varchar("weapon_code", 3),
     _varchar("weapon_name", 100),
     _char("shr_flag", 1),
-), ("weapon_id",), lookup=True, length_rule=False)
+), ("weapon_id",), lookup=True)
 
 INCIDENT = Table("incident", (
     _c("data_year", "int"),
@@ -365,11 +361,8 @@ VICTIM_INJURY = Table("victim_injury", (
     _c("injury_id", "bigint"),
 ), ("victim_id", "injury_id"))
 
-# Raw CSV files are held to every declared text length, those of agency and
-# code tables included.
 CSV_EXTRACT = Catalog(
-    tables=tuple(replace(t, length_rule=True) for t in (
-        *EXTRACT.tables, PROP_DESC_TYPE, PROPERTY, PROPERTY_DESC, ARRESTEE, VICTIM_INJURY)),
+    tables=(*EXTRACT.tables, PROP_DESC_TYPE, PROPERTY, PROPERTY_DESC, ARRESTEE, VICTIM_INJURY),
     foreign_keys=EXTRACT.foreign_keys,
 )
 

@@ -1,6 +1,5 @@
 """Cleaning operators that turn raw extract rows into declared columns:
-header repair, code recoding, typing, default filling, text fitting and
-repeat removal. Each works on any table described in the catalog.
+header repair, code recoding, typing, default filling and text fitting. Each works on any table described in the catalog.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.catalog import VICTIM_AGE_CODES, Table
-from blotter.functions.text import fit_char, fit_varchar, fits_length, pad_to, parse_integer, recode
+from blotter.functions.text import fit_char, fit_varchar, fits_length, parse_integer, recode
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
@@ -34,7 +33,7 @@ def recode_sentinels(df: DataFrame, column: str, codes=VICTIM_AGE_CODES, to: str
 def typed(c: Column, type_: str) -> Column:
     """Text or a narrower value converted to a declared type. Integer text
     must be digits with an optional sign after trimming blanks; anything
-    that does not convert gives null (see ``cast_rejects``)."""
+    that does not convert gives null."""
     if type_ in _INTEGER_TYPES:
         return F.when(c.isNull(), F.lit(None).cast(type_)).otherwise(
             parse_integer(c.cast("string"), type_))
@@ -46,13 +45,6 @@ def cast_to_schema(df: DataFrame, table: Table) -> DataFrame:
     return df.select(*[typed(F.col(c.name), c.type).alias(c.name) for c in table.columns])
 
 
-def cast_rejects(df: DataFrame, table: Table) -> Column:
-    """True for a row whose non-null value of some column does not convert."""
-    bad = [F.col(c.name).isNotNull() & typed(F.col(c.name), c.type).isNull()
-           for c in table.columns if c.name in df.columns]
-    return F.greatest(*bad, F.lit(False)) if bad else F.lit(False)
-
-
 def fill_defaults(df: DataFrame, table: Table) -> DataFrame:
     """Add each catalog column missing from ``df`` with its declared default
     (None is SQL NULL); columns present keep their values, nulls included."""
@@ -65,22 +57,15 @@ def fill_defaults(df: DataFrame, table: Table) -> DataFrame:
 
 def fit_strings(df: DataFrame, table: Table) -> DataFrame:
     """Pad CHAR(n) columns and cut blank excess of VARCHAR(n) columns; a value
-    too long for its column becomes null (flag it with ``too_long``). Tables
-    whose lengths are not a load rule only get short CHAR values padded."""
-    if table.length_rule:
-        fitted = {c.name: (fit_char(c.name, c.length) if c.fixed else fit_varchar(c.name, c.length))
-                  for c in table.sized if c.name in df.columns}
-    else:
-        fitted = {c.name: pad_to(c.name, c.length) for c in table.sized
-                  if c.fixed and c.name in df.columns}
+    too long for its column becomes null (flag it with ``too_long``)."""
+    fitted = {c.name: (fit_char(c.name, c.length) if c.fixed else fit_varchar(c.name, c.length))
+              for c in table.sized if c.name in df.columns}
     return df.select(*[fitted[c].alias(c) if c in fitted else F.col(c) for c in df.columns])
 
 
 def too_long(df: DataFrame, table: Table) -> Column:
     """True when some sized text column holds a value over its length once
     trailing blanks are ignored."""
-    if not table.length_rule:
-        return F.lit(False)
     checks = [~fits_length(c.name, c.length) for c in table.sized if c.name in df.columns]
     return F.greatest(*checks, F.lit(False)) if checks else F.lit(False)
 
@@ -88,8 +73,3 @@ def too_long(df: DataFrame, table: Table) -> Column:
 def has_null(df: DataFrame, columns) -> Column:
     checks = [F.col(c).isNull() for c in columns if c in df.columns]
     return F.greatest(*checks, F.lit(False)) if checks else F.lit(False)
-
-
-def drop_repeats(df: DataFrame) -> DataFrame:
-    """Keep one copy of each exact repeated row (nulls equal to nulls)."""
-    return df.dropDuplicates()

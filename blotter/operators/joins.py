@@ -71,18 +71,6 @@ def decode_weapon_types(weapon: DataFrame, weapon_type: DataFrame) -> DataFrame:
     return weapon_rows(weapon).join(names, "weapon_id")
 
 
-def offense_weapon_pairs(offense: DataFrame, offense_type: DataFrame,
-                         weapon: DataFrame, weapon_type: DataFrame) -> DataFrame:
-    """Offense-weapon pairs named as documents show them:
-    (offense_id, incident_id, weapon_id, offense, weapon)."""
-    named = decode_offense_types(offense, offense_type)
-    weapons = decode_weapon_types(weapon, weapon_type)
-    return (named.join(weapons, "offense_id", "inner")
-            .select("offense_id", "incident_id", "weapon_id",
-                    F.col("offense_name").alias("offense"),
-                    F.col("weapon_name").alias("weapon")))
-
-
 def incident_offense_rows(incidents: DataFrame, offender: DataFrame, offense: DataFrame) -> DataFrame:
     """Every offender-offense combination of each incident (the fan-out the
     documents inherit)."""

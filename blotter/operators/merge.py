@@ -2,9 +2,9 @@
 
 A resubmitted incident carries the same incident_id with a later
 submission_date. Merging keeps, per key, the row with the latest ordering
-value over stored and incoming rows. Exact repeats collapse first; two
-different rows tied on the latest value cannot be ordered and fail the merge
-rather than being resolved arbitrarily.
+value over stored and incoming rows, whole. Rows tied on it are compared column
+by column, so the result depends on neither row order nor how often a batch is
+merged.
 """
 
 from __future__ import annotations
@@ -13,32 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class MergeConflict(ValueError):
-    """Differing rows tie on the latest ordering value of a key."""
-
-
 def latest_rows(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Distinct rows that hold the latest ``order`` value of their key (a
-    null order value counts as older than any date), with ``_n_latest``: how
-    many distinct rows tie there. The latest value and the tie count are
-    aggregates (combined map-side before the shuffle), joined back on the
-    key, so a key with very many rows is never sorted inside one task."""
-    rows = df.distinct()
-    top = rows.groupBy(key).agg(F.max(order).alias("_top"))
-    latest = (rows.join(top, key)
-              .where(F.col(order).eqNullSafe(F.col("_top"))).drop("_top"))
-    ties = latest.groupBy(key).agg(F.count(F.lit(1)).alias("_n_latest"))
-    return latest.join(ties, key)
+    """One row per key: the one with the latest ``order`` value, a null being
+    older than any other. Among rows tied on it the greatest wins, comparing the
+    other columns in table order with nulls lowest and text by code point.
+
+    The winner is one aggregate, combined in every task before the shuffle, so a
+    key with very many rows is never sorted or joined.
+    """
+    rest = [c for c in df.columns if c not in (key, order)]
+    best = df.groupBy(key).agg(F.max(F.struct(order, *rest)).alias("_best"))
+    return best.select(*[F.col(c) if c == key else F.col("_best")[c].alias(c) for c in df.columns])
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key: the latest of stored and incoming rows. Raises
-    MergeConflict when differing rows tie on the latest value. Merging the
-    same batch again returns the same rows."""
-    ranked = latest_rows(stored.unionByName(incoming), key, order).persist()
-    conflicts = ranked.where(F.col("_n_latest") > 1).select(key).distinct().limit(5).collect()
-    if conflicts:
-        ranked.unpersist()
-        raise MergeConflict(f"rows tie on the latest {order} for {key} "
-                            f"{', '.join(str(r[0]) for r in conflicts)}")
-    return ranked.drop("_n_latest")
+    """One row per key: the latest of stored and incoming rows. Merging the same
+    batch again returns the same rows."""
+    return latest_rows(stored.unionByName(incoming), key, order)

@@ -79,3 +79,20 @@ def cross_arrays(offenders: Column, offenses: Column) -> tuple[Column, Column]:
     """The two arrays of the m*k joined rows; sorted arrays stay sorted."""
     m, k = F.size(offenders), F.size(offenses)
     return repeat_each(offenders, k), repeat_each(offenses, m)
+
+
+def nest_children(parents: DataFrame, children: DataFrame, key: str, name: str, entry: Column,
+                  identity: tuple[str, ...] = ()) -> DataFrame:
+    """``parents`` with an array column ``name``: one ``entry`` per child row that
+    shares their ``key``, sorted, and empty for parents without children.
+
+    Children are gathered by their own parent before they meet it, so levels are
+    nested from the bottom up and no branch multiplies the rows of another.
+    Copies of a child count once: rows are the same child if they agree in
+    ``identity``, columns that the entry itself lacks, and in the entry.
+    """
+    gathered = F.collect_set(F.struct(entry.alias("entry"), *identity))
+    arrays = children.groupBy(key).agg(
+        F.sort_array(F.transform(gathered, lambda child: child["entry"])).alias(name))
+    empty = F.array().cast(arrays.schema[name].dataType)
+    return parents.join(arrays, key, "left").withColumn(name, F.coalesce(name, empty))

@@ -6,10 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.catalog import EXTRACT
 from blotter.functions.text import parse_integer
+from blotter.operators.integrity import union_all
 from blotter.plans import loading
 from blotter.sources import batches as B
 from blotter.sources import csv as C
+from blotter.sources.extract import read_table, table_path
 
 
 def _write(path, text):
@@ -118,6 +121,23 @@ def test_clean_extract_loads_every_row(spark, small, tmp_path):
         next(r.n_rows for r in counts if r.table_name == "incident")
 
 
+def test_agency_names_are_held_to_their_declared_length(spark, small, tmp_path):
+    """Unit names have room for 100 characters, blanks at the end not counted."""
+    root = str(tmp_path / "extract")
+    for name in EXTRACT.names[1:]:
+        read_table(spark, small, name).write.parquet(table_path(root, name))
+    first = read_table(spark, small, "agencies").limit(1)
+    made_up = {1: "u" * 101, 2: "u" * 100 + "   ", 3: None}
+    agencies = union_all([first.withColumns({"agency_id": F.lit(k).cast("long"), "pub_agency_unit": F.lit(v)})
+                          for k, v in made_up.items()])
+    agencies.write.parquet(table_path(root, "agencies"))
+    found = {r.table_name: r.n_bad for r in loading.load_extract(spark, root, str(tmp_path / "a")).collect()}
+    assert found["agencies"] == 1
+    counts = {(r.table_name, r.outcome): r.n_rows
+              for r in loading.load_extract_with_quarantine(spark, root, str(tmp_path / "b")).collect()}
+    assert counts["agencies", "too_long"] == 1 and counts["agencies", "loaded"] == 2
+
+
 def test_missing_table_fails_before_any_write(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_extract(spark, str(tmp_path / "nothing-here"), str(tmp_path / "out"))

@@ -1,11 +1,9 @@
-"""Merges by key: latest submission wins, ties that differ fail, reruns
+"""Merges by key: latest submission wins, ties go to the greatest row, reruns
 change nothing; document stores keep one current document per key."""
 
 import datetime as dt
 
-import pytest
-
-from blotter.operators.merge import MergeConflict, merge_latest
+from blotter.operators.merge import merge_latest
 from blotter.sources.documents import append_documents, merge_documents
 
 SCHEMA = "incident_id bigint, submission_date timestamp_ntz, cleared_except_id bigint"
@@ -26,10 +24,13 @@ def test_latest_submission_wins_and_rerun_is_stable(spark):
     assert sorted(tuple(r) for r in again.collect()) == got
 
 
-def test_tied_differing_rows_fail_the_merge(spark):
+def test_ties_on_the_latest_date_go_to_the_greatest_row(spark):
     d = dt.datetime(2023, 1, 5)
-    with pytest.raises(MergeConflict):
-        merge_latest(_rows(spark, [(1, d, 9)]), _rows(spark, [(1, d, 1)]), "incident_id", "submission_date")
+    rows = [(1, d, 9), (1, d, 1), (1, None, 99), (2, d, None), (2, d, 3), (3, None, None), (3, None, None)]
+    want = [(1, d, 9), (2, d, 3), (3, None, None)]
+    for stored, incoming in ((rows[:3], rows[3:]), (rows[::-1], []), (rows, rows)):
+        got = merge_latest(_rows(spark, stored), _rows(spark, incoming), "incident_id", "submission_date")
+        assert sorted(map(tuple, got.collect())) == want
 
 
 def test_document_merge_replaces_by_key(spark, tmp_path):

@@ -85,3 +85,20 @@ def iso_date(c) -> Column:
     return F.when(c.rlike(r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\z") & (month > 0), F.concat(
         F.when(year >= "70", F.lit("19")).otherwise(F.lit("20")), year, F.lit("-"),
         F.lpad(month.cast("string"), 2, "0"), F.lit("-"), F.substring(c, 1, 2))).otherwise(c)
+
+
+_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?\z"
+
+
+def parse_iso(c, type_: str = "timestamp_ntz") -> Column:
+    """Read a whole date, with or without a time, as the given type. Anything
+    else, such as a year alone, gives null."""
+    c = _col(c)
+    return F.when(c.cast("string").rlike(_ISO_PATTERN), c.try_cast(type_))
+
+
+def parse_timestamp(c, formats) -> Column:
+    """Read text that fits one of the datetime patterns, tried in order, in full
+    and without a time zone; anything else gives null."""
+    c = _col(c)
+    return F.coalesce(*[F.when(F.try_to_timestamp(c, F.lit(f)).isNotNull(), F.to_timestamp_ntz(c, F.lit(f))) for f in formats])

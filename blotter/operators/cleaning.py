@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.catalog import VICTIM_AGE_CODES, Table
-from blotter.functions.text import fit_char, fit_varchar, fits_length, parse_integer, recode
+from blotter.functions.text import fit_char, fit_varchar, fits_length, parse_integer, parse_iso, recode
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+_DATE_TYPES = {"date", "timestamp", "timestamp_ntz"}
 
 
 def repaired_name(raw: str, rules) -> str:
@@ -37,12 +38,14 @@ def typed(c: Column, type_: str) -> Column:
     if type_ in _INTEGER_TYPES:
         return F.when(c.isNull(), F.lit(None).cast(type_)).otherwise(
             parse_integer(c.cast("string"), type_))
-    return c.try_cast(type_)
+    return parse_iso(c, type_) if type_ in _DATE_TYPES else c.try_cast(type_)
 
 
 def cast_to_schema(df: DataFrame, table: Table) -> DataFrame:
     """Every catalog column converted to its declared type, in declared order."""
-    return df.select(*[typed(F.col(c.name), c.type).alias(c.name) for c in table.columns])
+    stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.select(*[(F.col(c.name) if stored[c.name] == c.type else typed(F.col(c.name), c.type)).alias(c.name)
+                       for c in table.columns])
 
 
 def fill_defaults(df: DataFrame, table: Table) -> DataFrame:

@@ -17,19 +17,18 @@ from blotter.operators.cleaning import cast_to_schema, fill_defaults, fit_string
 from blotter.operators.integrity import union_all
 from blotter.operators.rules import GOOD, label_rows
 from blotter.sources.batches import read_committed, write_batch
-from blotter.sources.csv import checked_header, manifest_scan
+from blotter.sources.csv import checked_header, csv_records, manifest_files, read_header
 
 QUARANTINE = "quarantine"
+FIELD_COUNT = "field_count"
 _DATES = ("date", "timestamp_ntz", "timestamp")
 _INTEGERS = ("bigint", "int", "smallint", "tinyint")
 
 
-def bind_columns(raw: DataFrame, table: Table, source: str) -> DataFrame:
-    """Text columns under their declared names, with dates in ISO form. An
-    unknown or repeated header name is an error; missing columns get defaults."""
-    names = checked_header([repaired_name(c, table.header_rules) for c in raw.columns], table.column_names, source)
-    dates = {c.name: iso_date(c.name) for c in table.columns if c.type in _DATES and c.name in names}
-    return fill_defaults(raw.toDF(*names).withColumns(dates), table)
+def bind_columns(records: DataFrame, table: Table) -> DataFrame:
+    """Records with dates in ISO form, and defaults for columns that the file lacks."""
+    dates = {c.name: iso_date(c.name) for c in table.columns if c.type in _DATES and c.name in records.columns}
+    return fill_defaults(records.withColumns(dates), table)
 
 
 def load_csv_extract(spark: SparkSession, root: str, state: str, year: int, target: str,
@@ -37,18 +36,26 @@ def load_csv_extract(spark: SparkSession, root: str, state: str, year: int, targ
     """Load the files under ``{root}/{state}-{year}/`` into the tables of
     ``target`` and profile what was loaded: one row per column (see ``profile``).
     Bad rows are committed beside them as table ``quarantine`` (table_name,
-    reason, content as JSON). A missing file, or a header that names an unknown
-    or repeated column, fails before anything is written."""
-    numbers_only = {t.name for t in catalog.tables if all(c.type != "string" for c in t.columns)}
-    files = manifest_scan(spark, root, state, year, catalog.names, without_line_breaks=numbers_only)
+    reason, content as JSON); a record with more or fewer fields than its header
+    has the reason field_count and its line as content. A missing file, or a
+    header that names an unknown or repeated column, fails before anything is
+    written."""
+    files = manifest_files(spark, root, state, year, catalog.names)
+    names = {}
+    for table in catalog.tables:
+        raw = [repaired_name(c, table.header_rules) for c in read_header(spark, files[table.name])]
+        names[table.name] = checked_header(raw, table.column_names, files[table.name])
     loaded, bad = {}, []
     for table in catalog.tables:
-        file, raw = files[table.name]
-        rows = label_rows(bind_columns(raw, table, file), table)
+        has_text = any(c.type == "string" for c in table.columns)
+        records = csv_records(spark, [files[table.name]], names[table.name], line_breaks=has_text)
+        rows = label_rows(bind_columns(records, table), table).withColumn(
+            "outcome", F.when(F.col("_broken"), FIELD_COUNT).otherwise(F.col("outcome")))
         loaded[table.name] = fit_strings(cast_to_schema(rows.where(F.col("outcome") == GOOD), table), table)
+        content = F.when(F.col("_broken"), F.to_json(F.struct(F.col("_line").alias("line")))).otherwise(
+            F.to_json(F.struct(*table.column_names)))
         bad.append(rows.where(F.col("outcome") != GOOD).select(
-            F.lit(table.name).alias("table_name"), F.col("outcome").alias("reason"),
-            F.to_json(F.struct(*table.column_names)).alias("content")))
+            F.lit(table.name).alias("table_name"), F.col("outcome").alias("reason"), content.alias("content")))
     write_batch(spark, target, {**loaded, QUARANTINE: union_all(bad)})
     return profile(spark, target, catalog)
 

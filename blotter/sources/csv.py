@@ -66,24 +66,54 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return next(_csv.reader(io.StringIO(first[0][0])))
 
 
+def read_headers(spark: SparkSession, paths) -> dict[str, list[str]]:
+    """The raw header names of many CSV files, found in one job: the first line
+    of each file's first part."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()
+    return {r["file"]: next(_csv.reader(io.StringIO(r["header"]))) for r in first}
+
+
 def text_schema(names) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def csv_scan(spark: SparkSession, paths, names=None, line_breaks: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, paths, names=None) -> DataFrame:
     """Read CSV files as text columns. Without ``names`` the files' own header
-    names the columns; files with another header than the first are an error.
-    Without ``line_breaks`` inside fields, several tasks read a large file."""
+    names the columns; files with another header than the first are an error."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     if names is None:
         names = read_header(spark, paths[0])
-        for path in paths[1:]:
-            if read_header(spark, path) != names:
+        for path, other in (read_headers(spark, paths) if len(paths) > 1 else {}).items():
+            if other != names:
                 raise ValueError(f"{path} has another header than {paths[0]}")
     if len({n.lower() for n in names}) < len(names):
         raise ValueError(f"{paths[0]}: header names a column twice")
-    return (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks)
-            .schema(text_schema(names)).csv(paths))
+    return spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(names)).csv(paths)
+
+
+def csv_records(spark: SparkSession, paths, names, line_breaks: bool = True) -> DataFrame:
+    """Read CSV files that share the header ``names``, broken records included.
+
+    One row per record: ``_file``, ``_line`` (the record as written), ``_broken``
+    (it has more or fewer fields than the header) and the fields as text columns.
+    With ``line_breaks`` one task finds the records of a file, but other tasks
+    take them over from there.
+    """
+    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "multiLine": str(line_breaks)}
+    # Read as a single column, every record of several fields is a mismatch, and those are kept as written.
+    records = spark.read.options(**options).schema("_only string, _line string").csv(list(paths)).select(
+        F.col("_metadata.file_path").alias("_file"), F.coalesce("_line", F.to_csv(F.struct("_only"), CSV_WRITE_OPTIONS)).alias("_line"),
+        F.col("_line").isNull().alias("_alone"))
+    if line_breaks:
+        records = records.hint("rebalance")
+    fields = "".join(f"f{i} string, " for i in range(len(names)))
+    parsed = F.from_csv("_line", f"{fields}_mismatch string", options | {"columnNameOfCorruptRecord": "_mismatch"})
+    return records.withColumn("_fields", parsed).select(
+        "_file", "_line", (F.col("_fields._mismatch").isNotNull() | (F.col("_alone") & F.lit(len(names) > 1))).alias("_broken"),
+        *[F.col("_fields")[f"f{i}"].alias(name) for i, name in enumerate(names)])
 
 
 def checked_header(names, columns, path: str) -> list[str]:
@@ -109,8 +139,8 @@ def csv_scan_by_name(spark: SparkSession, paths, schema: T.StructType, cast=None
     header are read together."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        names = tuple(checked_header(read_header(spark, p), schema.fieldNames(), p))
+    for p, header in read_headers(spark, paths).items():
+        names = tuple(checked_header(header, schema.fieldNames(), p))
         by_header.setdefault(names, []).append(p)
     cast = cast or (lambda c, t: c.cast(t))
     parts = []
@@ -139,25 +169,28 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [r.path for r in listing.collect()]
 
 
-def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables,
-                  without_line_breaks=frozenset()) -> dict[str, tuple[str, DataFrame]]:
+def manifest_files(spark: SparkSession, root: str, state: str, year: int, tables) -> dict[str, str]:
     """Find each table's CSV file under ``{root}/{state}-{year}/`` by its
-    lower-cased file stem and read it as text columns. Returns
-    {table: (file name, DataFrame)}; a listed table without a file is an error.
-    Tables ``without_line_breaks`` in their fields are read by several tasks."""
+    lower-cased file stem. A listed table without a file, or with two, is an error."""
     folder = os.path.join(root, f"{state}-{year}")
     found = {}
-    for p in list_files(spark, folder):
-        name = os.path.basename(p)
-        stem, ext = os.path.splitext(name)
+    for path in list_files(spark, folder):
+        stem, ext = os.path.splitext(os.path.basename(path))
         if ext.lower() == ".csv":
             if stem.lower() in found:
-                raise ValueError(f"two files for table {stem.lower()}: {found[stem.lower()][0]} and {name}")
-            found[stem.lower()] = (name, p)
+                raise ValueError(f"two files for table {stem.lower()}: {found[stem.lower()]} and {path}")
+            found[stem.lower()] = path
     missing = [t for t in tables if t not in found]
     if missing:
         raise FileNotFoundError(f"no file for table(s) {', '.join(missing)} under {folder}")
-    return {t: (found[t][0], csv_scan(spark, found[t][1], line_breaks=t not in without_line_breaks)) for t in tables}
+    return {t: found[t] for t in tables}
+
+
+def manifest_scan(spark: SparkSession, root: str, state: str, year: int, tables) -> dict[str, tuple[str, DataFrame]]:
+    """Each table's file (see ``manifest_files``) read as text columns:
+    {table: (file name, DataFrame)}."""
+    files = manifest_files(spark, root, state, year, tables)
+    return {t: (os.path.basename(path), csv_scan(spark, path)) for t, path in files.items()}
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading raw CSV files: headers, text dates, and rows that break a rule."""
 
 import datetime
+import json
 import os
 
 import pytest
@@ -10,9 +11,11 @@ from blotter.plans.csv_loading import load_csv_extract
 from blotter.sources.batches import current_batch, read_committed
 
 TABLES = Catalog((AGENCIES, VICTIM), ())
-# Made-up rows for the test: victim 2 lacks its incident, victim 3 has no age that reads as a number.
-VICTIMS = "VICTIM_ID,incident_id,victim_type_id,age_num,age_code_range_high\n1,10,7,NB,4\n2,,7,30,\n3,10,7,XX,\n"
-OFFICE = "agency_id,report_start_date,male_officer+male_civilian\n1,05-JAN-23,7\n2,31-DEC-70,\n3,2023-02-01,1\n4,31-FEB-23,1\n"
+# Made-up rows for the test: victim 2 lacks its incident, victim 3 has no age that reads as a number,
+# the lines of victims 4 and 5 have a field too few and one too many. Agency 5 has no whole date.
+VICTIMS = ("VICTIM_ID,incident_id,victim_type_id,age_num,age_code_range_high\n1,10,7,NB,4\n2,,7,30,\n3,10,7,XX,\n"
+           "4,10,7,30\n5,10,7,30,,\n")
+OFFICE = "agency_id,report_start_date,male_officer+male_civilian\n1,05-JAN-23,7\n2,31-DEC-70,\n3,2023-02-01,1\n4,31-FEB-23,1\n5,2023,1\n"
 
 
 def _write(folder, files):
@@ -26,12 +29,14 @@ def test_raw_files_load_and_bad_rows_are_set_aside(spark, tmp_path):
     root, target = _write(tmp_path / "raw", {"VICTIM.csv": VICTIMS, "agencies.CSV": OFFICE}), str(tmp_path / "out")
     rows = {(r.table_name, r.column_name): r for r in load_csv_extract(spark, root, "QA", 2023, target, TABLES).collect()}
     assert (rows["victim", "age_range_high_num"].total, rows["victim", "age_num"].total) == (4, 0)
-    assert (rows["victim", "victim_id"].n_loaded, rows["victim", "victim_id"].n_bad) == (1, 2)
+    assert (rows["victim", "victim_id"].n_loaded, rows["victim", "victim_id"].n_bad) == (1, 4)
     assert rows["agencies", "male_total"].total == 8
     dates = {r.agency_id: r.report_start_date for r in read_committed(spark, target, "agencies").collect()}
     assert dates == {1: datetime.date(2023, 1, 5), 2: datetime.date(1970, 12, 31), 3: datetime.date(2023, 2, 1)}
     bad = sorted((r.table_name, r.reason) for r in read_committed(spark, target, "quarantine").collect())
-    assert bad == [("agencies", "bad_type"), ("victim", "bad_type"), ("victim", "not_null")]
+    assert bad == [("agencies", "bad_type")] * 2 + [("victim", r) for r in ("bad_type", "field_count", "field_count", "not_null")]
+    broken = read_committed(spark, target, "quarantine").where("reason = 'field_count'").collect()
+    assert sorted(json.loads(r.content)["line"] for r in broken) == ["4,10,7,30", "5,10,7,30,,"]
 
 
 @pytest.mark.parametrize("files,error", [

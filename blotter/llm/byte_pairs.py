@@ -17,6 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -60,7 +61,7 @@ WITH RECURSIVE state AS (
              CASE WHEN lead(place) OVER by_place >> 31 = place >> 31
                   THEN (token << 20) + lead(token) OVER by_place END AS tokens
       FROM contracted WINDOW by_place AS (ORDER BY place)),
-    pairs AS (SELECT place, token, before, merged, round FROM neighbours LEFT JOIN merges USING (tokens)),
+    pairs AS (SELECT place, token, before, merged, round FROM neighbours LEFT JOIN {{merges}} USING (tokens)),
     leftmost AS (
       SELECT place >> 31 AS word, min((merged << 31) + (place & {OFFSET})) AS best
       FROM pairs WHERE merged IS NOT NULL GROUP BY 1)
@@ -71,7 +72,7 @@ FROM state WHERE best IS NULL OR round = {ROUNDS + 1} GROUP BY 1
 
 DECODE_TEXTS = """
 SELECT text, count(*) AS known, unhex(array_to_string(list(hex ORDER BY nth), '')) AS bytes
-FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS nth FROM texts) JOIN vocabulary USING (id)
+FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1)::INTEGER AS nth FROM texts) JOIN vocabulary USING (id)
 GROUP BY text
 """
 
@@ -89,11 +90,16 @@ class BytePairs:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
         self.db.register("ranks", pa.table({"bytes": pa.array(list(self.by_bytes), pa.binary()),
                                             "id": pa.array(list(self.by_bytes.values()), pa.int64())}))
-        self.db.execute("CREATE TABLE vocabulary AS SELECT hex(bytes) AS hex, id FROM ranks")
+        self.db.execute("CREATE TABLE vocabulary AS SELECT hex(bytes) AS hex, id::INTEGER AS id FROM ranks")
+
+    @cached_property
+    def merges(self) -> str:
+        """The table of token pairs that merge, made when a worker first encodes."""
         self.db.execute("""
-            CREATE TABLE merges AS SELECT (a.id << 20) + b.id AS tokens, whole.id AS merged
+            CREATE TABLE merges AS SELECT (a.id::BIGINT << 20) + b.id AS tokens, whole.id::BIGINT AS merged
             FROM (SELECT id, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) whole
             JOIN vocabulary a ON a.hex = left(whole.hex, cut) JOIN vocabulary b ON b.hex = substr(whole.hex, cut + 1)""")
+        return "merges"
 
     def _merge(self, pieces: Iterable[str]) -> None:
         """Add pieces to the cache; a piece that is a token itself is not merged."""
@@ -110,12 +116,12 @@ class BytePairs:
                                        pa.array(self.by_byte[np.frombuffer(b"".join(rest), dtype=np.uint8)]))
         while len(words):
             self.db.register("words", pa.table({"word": pa.array(words), "ids": ids}))
-            found = self.db.sql(MERGE_WORDS).to_arrow_table().combine_chunks()
+            found = self.db.sql(MERGE_WORDS.format(merges=self.merges)).to_arrow_table().combine_chunks()
             done = found.filter(found["finished"])
             lists = done["ids"].combine_chunks()
             flat, ends = lists.flatten().to_numpy().tobytes(), np.cumsum([0, *lists.value_lengths().to_numpy()]) * 4
-            for word, start, end in zip(done["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                self.pieces[names[word]] = flat[start:end]
+            tokens = [flat[start:end] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            self.pieces.update(zip(map(names.__getitem__, done["word"].to_pylist()), tokens, strict=True))
             unfinished = found.filter(pc.invert(found["finished"]))
             words, ids = unfinished["word"].to_numpy(), unfinished["ids"]
 

@@ -56,6 +56,13 @@ def byte_level_ranks(tokenizer_json: str) -> dict[bytes, int]:
             for token, i in tokenizer["model"]["vocab"].items() if token not in special}
 
 
+def byte_level_encoder(tokenizer_json: str) -> tiktoken.Encoding:
+    """An encoder with the ids of a byte-level BPE tokenizer file. Like the library
+    that writes such files, it takes an added token's text for that token."""
+    added = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, special_tokens=added, mergeable_ranks=byte_level_ranks(tokenizer_json))
+
+
 def cut(n_tokens: int, size: int) -> Iterator[tuple[int, int]]:
     """(start, length) of a document's pieces; only the first may be shorter than ``size``."""
     start, length = 0, (n_tokens - 1) % size + 1
@@ -75,12 +82,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE_
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, special_tokens={},
-                                    mergeable_ranks=byte_level_ranks(vocabulary.value))
+        encoder = byte_level_encoder(vocabulary.value)
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode_ordinary(text.as_py() or "")
+                ids = encoder.encode(text.as_py() or "", allowed_special="all")
                 ids.append(END_ID)
                 raw = memoryview(array("I", ids).tobytes())
                 for k, (start, length) in enumerate(cut(len(ids), size)):

@@ -91,7 +91,7 @@ def pair_models(samples: DataFrame) -> tuple[list[float], float]:
 def labelled_runs(docs: DataFrame) -> DataFrame:
     """Key-like runs of a bounded sample of documents, marked by the fixed formats."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS)
-    texts = docs.join(ids, "doc_id", "left_semi").where("text IS NOT NULL").select("text")
+    texts = docs.join(F.broadcast(ids), "doc_id", "left_semi").where("text IS NOT NULL").select("text")
     patterns = [(p, g) for _, p, g, _ in FORMATS]
     found = F.concat(*(F.regexp_extract_all("text", F.lit(p), F.lit(g)) for p, g in patterns))
     rest = F.col("text")
@@ -119,24 +119,27 @@ def random_spans(text: Column, base: Column, ratios: list[float], odds: float) -
     return F.filter(spans, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
 
-def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, samples: DataFrame | None = None, base_spans: str = "base_spans",
+                 spans: str = "spans") -> DataFrame:
     """``docs`` with ``base_spans`` (fixed formats) and ``spans`` (all), both sorted by start.
 
-    Every row is kept with all its columns, which must not bear these two names.
+    Every row is kept with all its columns; if one bears such a name, pass another.
     ``samples`` trains the models (see ``pair_models``); by default the corpus
     does. Spans count characters from 0, with an exclusive end. Null and empty
     texts have no spans.
     """
+    if taken := {c.lower() for c in docs.columns} & {base_spans.lower(), spans.lower()}:
+        raise ValueError(f"columns already there: {', '.join(sorted(taken))}")
     ratios, odds = pair_models(labelled_runs(docs) if samples is None else samples)
     text = F.coalesce("text", F.lit(""))
-    based = docs.withColumn("base_spans", format_spans(text))
-    return based.withColumn("spans", F.array_sort(F.concat(
-        "base_spans", random_spans(text, F.col("base_spans"), ratios, odds))))
+    based = docs.withColumn(base_spans, format_spans(text))
+    return based.withColumn(spans, F.array_sort(F.concat(
+        base_spans, random_spans(text, F.col(base_spans), ratios, odds))))
 
 
 def mask_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by MASK; other texts and columns stay."""
-    columns = docs.columns
+    unused = "_" * (1 + max(map(len, docs.columns)))  # longer than any name
     start = F.struct(F.lit(0).alias("done"), F.lit("").alias("out"))
 
     def step(state: Column, span: Column) -> Column:
@@ -145,9 +148,9 @@ def mask_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame
         return F.struct(F.greatest(state["done"], span["end"]).alias("done"),
                         F.when(fresh, F.concat(state["out"], before, F.lit(MASK))).otherwise(state["out"]).alias("out"))
 
-    masked = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], F.expr("text").substr(s["done"] + 1, F.length("text"))))
-    found = find_secrets(docs, samples)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(columns)
+    masked = F.aggregate(f"{unused}spans", start, step, lambda s: F.concat(s["out"], F.expr("text").substr(s["done"] + 1, F.length("text"))))
+    found = find_secrets(docs, samples, f"{unused}base", f"{unused}spans")
+    return found.withColumn("text", F.when(F.size(f"{unused}spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
 
 
 def _written(spans: Column) -> Column:

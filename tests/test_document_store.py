@@ -7,7 +7,8 @@ import json
 import pytest
 
 from blotter.plans import documents
-from blotter.sources.documents import merge_documents
+from blotter.sources.batches import last_commit
+from blotter.sources.documents import append_documents, merge_documents, read_store, repair_documents
 
 
 def test_appended_twice_means_two_copies(spark, small):
@@ -37,3 +38,30 @@ def test_merges_keep_fractions_and_refuse_different_documents_of_one_key(spark,
     two = spark.createDataFrame([(2, at), (2, at.replace(day=6))], schema)
     with pytest.raises(Exception, match="different documents share id 2"):
         merge_documents(spark, store, two, "id")
+
+
+def test_merging_one_document_writes_one_bucket(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "id long, body string"
+    merge_documents(spark, store, spark.createDataFrame([(i, "old") for i in range(300)], schema), "id")
+    before = last_commit(spark, store)[2]
+    merged = merge_documents(spark, store, spark.createDataFrame([(7, "new")], schema), "id")
+    after = last_commit(spark, store)[2]
+    assert len(before) > 10 and sum(after[b] != before[b] for b in before) == 1 and after.keys() == before.keys()
+    assert {r.id: r.body for r in merged.collect()} == {i: "new" if i == 7 else "old" for i in range(300)}
+
+
+def test_repairs_find_and_mend_what_differs(spark, tmp_path):
+    store, base, schema = str(tmp_path / "store"), str(tmp_path / "base"), "id long, part long, body string"
+    for body in ("old", "new"):
+        append_documents(spark.createDataFrame([(i, 0, body if i < 3 else "same") for i in range(1, 6)], schema), base)
+    append_documents(spark.createDataFrame([(3, 0, None), (8, 0, "y")], schema), base)
+    due = spark.createDataFrame([(1, 0, "new"), (2, 0, "newest"), (3, 0, "same"), (3, 1, "same"), (8, 0, "y"), (9, 0, None)], schema)
+    report = {(r.id, r.part): tuple(r)[2:] for r in repair_documents(spark, store, due, ["id", "part"], base).collect()}
+    assert report == {(1, 0): (2, 1, "doubled"), (2, 0): (2, 0, "outdated"), (3, 0): (3, 2, "doubled"), (3, 1): (0, 0, "missing"),
+                      (4, 0): (2, 0, "extra"), (5, 0): (2, 0, "extra"), (8, 0): (1, 1, "current"), (9, 0): (0, 0, "missing")}
+    pointer = last_commit(spark, store)
+    assert sorted(map(tuple, read_store(spark, store, due.schema).collect())) == sorted(map(tuple, due.collect()))
+    assert {r.status for r in repair_documents(spark, store, due, ["id", "part"]).collect()} == {"current"}
+    assert last_commit(spark, store) == pointer
+    repair_documents(spark, store, due.limit(0), ["id", "part"])
+    assert read_store(spark, store, due.schema).count() == 0

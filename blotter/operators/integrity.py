@@ -110,11 +110,15 @@ def applicable_keys(tables: dict[str, DataFrame], catalog: Catalog) -> list[Fore
 
 def check_foreign_keys(tables: dict[str, DataFrame], catalog: Catalog) -> DataFrame:
     """One row per foreign key (zero counts included): child rows whose
-    non-null reference names no parent row."""
+    non-null reference names no parent row. Child rows are counted per value
+    first, in every task, so only different values are shuffled to the parents."""
     parts = []
     for fk in applicable_keys(tables, catalog):
-        bad = orphans(tables[fk.child], fk.child_column, tables[fk.parent], fk.parent_column)
-        parts.append(bad.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        values = (tables[fk.child].where(F.col(fk.child_column).isNotNull())
+                  .groupBy(F.col(fk.child_column).alias("_c")).agg(F.count(F.lit(1)).alias("n_rows")))
+        keys = _keys(tables[fk.parent], fk.parent_column)
+        bad = values.join(keys, F.col("_c") == F.col("_k"), "left_anti")
+        parts.append(bad.agg(F.coalesce(F.sum("n_rows"), F.lit(0).cast("long")).alias("n_rows")).select(
             F.lit(fk.child).alias("child_table"), F.lit(fk.child_column).alias("child_column"),
             F.lit(fk.parent).alias("parent_table"), F.lit(fk.parent_column).alias("parent_column"),
             "n_rows"))

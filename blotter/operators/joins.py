@@ -4,8 +4,8 @@ their type names and weapons, weapons to their names.
 Each child table is first reduced to the columns a join needs plus its row
 key, then to distinct rows. Because rows sharing a row key are exact copies,
 this equals dropping exact repeats of whole rows but shuffles far less.
-Lookups (offense and weapon types) are broadcast after a size check; fact
-tables join on their ids by hash partitioning.
+Spark broadcasts a lookup (offense and weapon types) if its statistics show it to
+be small; fact tables join on their ids by hash partitioning.
 """
 
 from __future__ import annotations

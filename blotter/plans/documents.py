@@ -7,8 +7,8 @@ Plan (all built-in operators, no Python in the hot path):
    distinct (incident_id, incident_date).
 2. Semi-join offenders and offenses to those incident ids before anything
    else, so later stages only see the period's rows.
-3. Decode offense codes and weapon ids through size-checked broadcast
-   lookups; join offenses to weapon rows on offense_id.
+3. Decode offense codes and weapon ids by joins with the lookups; join
+   offenses to weapon rows on offense_id.
 4. Gather offenders and pairs per incident on their own (partial
    aggregation before the shuffle on incident_id), join the three
    incident-keyed sides one-to-one, and expand the m*k entries in the row.

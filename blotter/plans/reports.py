@@ -1,5 +1,6 @@
 """Summary reports over a whole extract: clearance by agency and offense
-category, and the value of stolen and recovered property.
+category, the value of stolen and recovered property, victims by relationship
+to the offender, and weeks with far more offenses than those before.
 
 Each job takes ``(spark, root)``. Repeated rows never change a figure: child
 tables are reduced to distinct keys before they meet their incident, so no join
@@ -8,13 +9,18 @@ multiplies what is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.catalog import VICTIM_AGE_CODES
+from blotter.functions.text import parse_integer, recode
 from blotter.sources.extract import read_table
 
 NOT_CLEARED = 9
 RECOVERED, STOLEN = 5, 7
+NO_WEAPON = "None"
+FIRST_WEEK, LAST_WEEK = "2023-01-02", "2023-12-25"
+WEEKS_BEFORE = 8
 
 
 def agency_clearance_report(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +77,58 @@ def stolen_property_report(spark: SparkSession, root: str) -> DataFrame:
         "month", "prop_desc_id", "item", "n_stolen", "stolen_value", "n_recovered", "recovered_value")
 
 
+def victim_relationship_report(spark: SparkSession, root: str) -> DataFrame:
+    """Victims by their relationship to an offender and the category of an
+    offense against them: how many there were, were injured, faced a weapon, and
+    had someone arrested for their incident, with their median age. A victim
+    counts once in a row, whatever the number of offenders or offenses."""
+    def marked(table: str, key: str, mark: str) -> DataFrame:
+        return read_table(spark, root, table).select(key).distinct().withColumn(mark, F.lit(True))
+
+    victims = read_table(spark, root, "victim").select(
+        "victim_id", "incident_id", parse_integer(recode("age_num", VICTIM_AGE_CODES, "0")).alias("age")).distinct()
+    relationships = read_table(spark, root, "victim_offender_rel").select("victim_id", "relationship_id").distinct()
+    categories = (read_table(spark, root, "offense_type").select("offense_code", "offense_category_name")
+                  .where(F.col("offense_category_name").isNotNull()).distinct())
+    weapons = read_table(spark, root, "weapon_type").where(F.col("weapon_name") != NO_WEAPON).select("weapon_id")
+    armed = (read_table(spark, root, "weapon").join(weapons, "weapon_id", "left_semi")
+             .select("offense_id").distinct().withColumn("armed", F.lit(True)))
+    offenses = (read_table(spark, root, "offense").select("offense_id", "offense_code").join(categories, "offense_code")
+                .join(armed, "offense_id", "left"))
+    suffered = (read_table(spark, root, "victim_offense").select("victim_id", "offense_id").join(offenses, "offense_id")
+                .groupBy("victim_id", "offense_category_name").agg(F.bool_or("armed").alias("armed")))
+    return (victims.join(marked("arrestee", "incident_id", "arrest"), "incident_id", "left")
+            .join(marked("victim_injury", "victim_id", "injured"), "victim_id", "left")
+            .join(relationships, "victim_id").join(suffered, "victim_id")
+            .groupBy("relationship_id", "offense_category_name")
+            .agg(F.count("*").alias("n_victims"), F.count("injured").alias("n_injured"), F.count("armed").alias("n_armed"),
+                 F.count("arrest").alias("n_arrest"), F.median("age").alias("median_age")))
+
+
+def crime_spikes(spark: SparkSession, root: str, first_week: str = FIRST_WEEK, last_week: str = LAST_WEEK,
+                 least: int = 5, factor: float = 2.0) -> DataFrame:
+    """Weeks in which an agency recorded at least ``least`` offenses of a category
+    and more than ``factor`` times the mean of the eight weeks before, all of them
+    within the period. Weeks are named by their Monday; weeks without offenses
+    count as zero, and only weeks with offenses take up rows."""
+    first, last = F.lit(first_week).cast("date"), F.lit(last_week).cast("date")
+    incidents = (read_table(spark, root, "incident").groupBy("incident_id")
+                 .agg(F.min("agency_id").alias("agency_id"), F.trunc(F.min("incident_date"), "week").alias("week"))
+                 .where(F.col("week").between(first, last)))
+    categories = (read_table(spark, root, "offense_type").select("offense_code", "offense_category_name")
+                  .where(F.col("offense_category_name").isNotNull()).distinct())
+    # Repeats go after the join, which has already brought an incident's rows together.
+    offenses = (read_table(spark, root, "offense").select("incident_id", "offense_id", "offense_code")
+                .join(incidents, "incident_id").distinct().join(categories, "offense_code"))
+    counts = (offenses.groupBy("agency_id", "offense_category_name", "week").agg(F.count("*").alias("n_offenses"))
+              .withColumn("number", F.datediff("week", first) / 7))
+    before = Window.partitionBy("agency_id", "offense_category_name").orderBy("number").rangeBetween(-WEEKS_BEFORE, -1)
+    return (counts.withColumn("mean_before", F.coalesce(F.sum("n_offenses").over(before), F.lit(0)) / WEEKS_BEFORE)
+            .where((F.col("number") >= WEEKS_BEFORE) & (F.col("n_offenses") >= least)
+                   & (F.col("n_offenses") > factor * F.col("mean_before")))
+            .select("agency_id", "offense_category_name", "week", "n_offenses", "mean_before"))
+
+
 AGENCY_CLEARANCE_REPORT_SQL = """
 WITH c AS (SELECT DISTINCT o.incident_id, t.offense_category_name FROM offense o JOIN offense_type t USING (offense_code)
            WHERE t.offense_category_name IS NOT NULL),
@@ -97,3 +155,37 @@ SELECT month, i.prop_desc_id, any_value(t.prop_desc_name) AS item,
        count(*) FILTER (loss = 5) AS n_recovered, CAST(coalesce(sum(v) FILTER (loss = 5), 0) AS BIGINT) AS recovered_value
 FROM i LEFT JOIN (SELECT DISTINCT * FROM prop_desc_type) t USING (prop_desc_id) GROUP BY 1, 2
 """
+
+VICTIM_RELATIONSHIP_REPORT_SQL = """
+WITH v AS (SELECT DISTINCT victim_id, incident_id, CASE WHEN age_num IN ('BB', 'NB', 'NN', 'NS') THEN '0' ELSE trim(age_num) END AS a
+           FROM victim),
+k AS (SELECT DISTINCT r.relationship_id, t.offense_category_name, v.victim_id, v.incident_id,
+             CASE WHEN regexp_full_match(a, '-?[0-9]+') THEN TRY_CAST(a AS SMALLINT) END AS age
+      FROM v JOIN victim_offender_rel r USING (victim_id) JOIN victim_offense USING (victim_id)
+      JOIN offense USING (offense_id) JOIN offense_type t USING (offense_code) WHERE t.offense_category_name IS NOT NULL),
+w AS (SELECT DISTINCT victim_id, offense_category_name FROM victim_offense JOIN offense USING (offense_id)
+      JOIN offense_type USING (offense_code) JOIN weapon USING (offense_id) JOIN weapon_type USING (weapon_id)
+      WHERE weapon_name <> 'None')
+SELECT relationship_id, offense_category_name, count(*) AS n_victims,
+       count(*) FILTER (victim_id IN (SELECT victim_id FROM victim_injury)) AS n_injured,
+       count(*) FILTER ((victim_id, offense_category_name) IN (SELECT (victim_id, offense_category_name) FROM w)) AS n_armed,
+       count(*) FILTER (incident_id IN (SELECT incident_id FROM arrestee)) AS n_arrest,
+       CAST(median(age) AS DOUBLE) AS median_age
+FROM k GROUP BY 1, 2
+"""
+
+CRIME_SPIKES_SQL = """
+WITH i AS (SELECT incident_id, min(agency_id) AS agency_id, CAST(date_trunc('week', min(incident_date)) AS DATE) AS week
+           FROM incident GROUP BY 1),
+o AS (SELECT agency_id, offense_category_name, week FROM (SELECT DISTINCT * FROM offense) JOIN i USING (incident_id)
+      JOIN offense_type USING (offense_code)
+      WHERE offense_category_name IS NOT NULL AND week BETWEEN DATE '2023-01-02' AND DATE '2023-12-25'),
+d AS (SELECT agency_id, offense_category_name, CAST(w AS DATE) AS week
+      FROM (SELECT DISTINCT agency_id, offense_category_name FROM o),
+           generate_series(TIMESTAMP '2023-01-02', TIMESTAMP '2023-12-25', INTERVAL 7 DAY) s(w)),
+n AS (SELECT d.*, count(o.week) AS n_offenses FROM d LEFT JOIN o USING (agency_id, offense_category_name, week) GROUP BY ALL),
+m AS (SELECT *, avg(n_offenses) OVER b AS mean_before, count(*) OVER b AS n_before FROM n
+      WINDOW b AS (PARTITION BY agency_id, offense_category_name ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT agency_id, offense_category_name, week, n_offenses, mean_before FROM m
+WHERE n_before = 8 AND n_offenses >= 5 AND n_offenses > 2 * mean_before
+"""

@@ -7,8 +7,10 @@ leftmost pair of minimum rank until no pair merges. Words seen before come from
 cache of bounded size, so a query's work follows the number of different words.
 Decoding joins ids with the vocabulary and puts the bytes together in order.
 
-The time for a single run of letters without a space grows with the square of
-its length.
+A long run of letters without a space is encoded in overlapping parts. The
+encoding of a text is right exactly if each two neighbouring tokens are the
+encoding of their joint bytes, so two parts are joined at any token that both
+hold at the same place. The time grows with the length of the run.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
@@ -38,6 +41,8 @@ ASCII_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za
 CACHED_PIECES = 600_000
 BATCH_CHARACTERS = 2_000_000
 DECODED_TOKENS = 500_000
+STEP = 64  # long pieces are encoded in parts of twice as many bytes
+PARTS = 512  # encoded in one query
 
 # A place is a word's number times 2^31 plus the byte offset in it; "best" is the
 # merged token's id times 2^31 plus the offset of its first part, -1 at the start
@@ -84,6 +89,8 @@ class BytePairs:
         tokens = [line.split() for line in ranks.splitlines() if line]
         self.by_bytes = {base64.b64decode(t): int(i) for t, i in tokens}
         self.by_byte = np.array([self.by_bytes.get(bytes([b]), -1) for b in range(256)], dtype=np.int32)
+        self.sizes = np.zeros(max(self.by_bytes.values()) + 1, dtype=np.int64)
+        self.sizes[list(self.by_bytes.values())] = list(map(len, self.by_bytes))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.split_ascii = re.compile(ASCII_PATTERN).findall
         self.pieces: dict[str, bytes] = {}
@@ -108,22 +115,68 @@ class BytePairs:
             raw = piece.encode("utf-8", "surrogatepass")
             if (token := self.by_bytes.get(raw)) is not None:
                 self.pieces[piece] = token.to_bytes(4, "little")
+            elif len(raw) > 4 * STEP:
+                self.pieces[piece] = self._merge_long(raw)
             else:
                 names.append(piece)
                 rest.append(raw)
-        words = np.arange(len(rest))
-        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rest)]).astype(np.int32)),
-                                       pa.array(self.by_byte[np.frombuffer(b"".join(rest), dtype=np.uint8)]))
+        self.pieces.update(zip(names, self._merge_words(rest), strict=True))
+
+    def _merge_words(self, raws: list[bytes]) -> list[bytes]:
+        """The token ids of each word, four bytes each."""
+        merged = [b""] * len(raws)
+        words = np.arange(len(raws))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, raws)]).astype(np.int32)),
+                                       pa.array(self.by_byte[np.frombuffer(b"".join(raws), dtype=np.uint8)]))
         while len(words):
             self.db.register("words", pa.table({"word": pa.array(words), "ids": ids}))
             found = self.db.sql(MERGE_WORDS.format(merges=self.merges)).to_arrow_table().combine_chunks()
             done = found.filter(found["finished"])
             lists = done["ids"].combine_chunks()
             flat, ends = lists.flatten().to_numpy().tobytes(), np.cumsum([0, *lists.value_lengths().to_numpy()]) * 4
-            tokens = [flat[start:end] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            self.pieces.update(zip(map(names.__getitem__, done["word"].to_pylist()), tokens, strict=True))
+            for word, start, end in zip(done["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+                merged[word] = flat[start:end]
             unfinished = found.filter(pc.invert(found["finished"]))
             words, ids = unfinished["word"].to_numpy(), unfinished["ids"]
+        return merged
+
+    def _merge_long(self, raw: bytes) -> bytes:
+        """The token ids of one long piece, joined from those of its parts.
+
+        Each part starts in the middle of the one before. Should the two share no
+        token, as in periodic text, the next part starts where a token does, further
+        back each time, until they do."""
+        known: dict[bytes, bytes] = {}
+
+        def encoded(start: int, end: int) -> tuple[list[int], list[int]]:
+            if raw[start:end] not in known:
+                ahead = {raw[start:end]}
+                if start % STEP == 0:  # a regular part, and so are those that follow
+                    ahead |= {raw[i:i + 2 * STEP] for i in range(start, min(start + PARTS * STEP, len(raw)), STEP)}
+                    known.clear()
+                known.update(zip(ahead, self._merge_words(list(ahead)), strict=True))
+            ids = np.frombuffer(known[raw[start:end]], dtype="<i4")
+            return (start + np.cumsum([0, *self.sizes[ids[:-1]]])).tolist(), ids.tolist()
+
+        end = 2 * STEP
+        places, tokens = encoded(0, end)
+        while end < len(raw):
+            start, back = end - STEP, STEP
+            while True:
+                more_places, more_tokens = encoded(start, end + STEP)
+                more = dict(zip(more_places, more_tokens, strict=True))
+                first = bisect_left(places, start)
+                shared = next((i for i in range(first, len(places)) if more.get(places[i]) == tokens[i]), None)
+                if shared is None and start > 0:
+                    start = places[bisect_right(places, max(end - back, 0)) - 1]
+                    back *= 2
+                    continue
+                cut = 0 if shared is None else shared
+                skip = 0 if shared is None else bisect_left(more_places, places[shared])
+                places[cut:], tokens[cut:] = more_places[skip:], more_tokens[skip:]
+                break
+            end += STEP
+        return np.array(tokens, dtype="<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text, with no special tokens."""

@@ -28,12 +28,13 @@ from blotter.llm.tables import map_batches, read_table, staged
 from blotter.llm.vectors import block, usable
 
 COSINE = 0.98
-# Codewords for each half, fitted on at most SAMPLE_ROWS vectors. More codewords
-# mean fewer comparisons and more visits; raise them with the size of the table.
+# Codewords for each half: so many that a cell holds about PART_ROWS vectors, and
+# never fewer than these. They are fitted on SAMPLE_ROWS vectors, or 16 a codeword.
 CODEWORDS = 8
 SAMPLE_ROWS = 4096
 PART_ROWS = 4096
 VISIT_ROWS = 1024
+BOUNDS = 4_000_000  # worked out at once
 
 
 def fit_codebook(halves: np.ndarray, words: int, rounds: int = 12) -> np.ndarray:
@@ -52,6 +53,10 @@ def region_distances(halves: np.ndarray, book: np.ndarray) -> tuple[np.ndarray,
 
     A region lies behind the plane halfway between its codeword and any other.
     """
+    rows = max(1, BOUNDS // (len(book) * max(book.shape)))
+    if len(halves) > rows:
+        parts = [region_distances(halves[i:i + rows], book) for i in range(0, len(halves), rows)]
+        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
     squared = ((halves[:, None] - book[None]) ** 2).sum(2)
     apart = np.sqrt(((book[:, None] - book[None]) ** 2).sum(2))
     np.fill_diagonal(apart, np.inf)
@@ -139,7 +144,7 @@ def _compare(cosine: float):
     return run
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE, codewords: int = CODEWORDS) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = COSINE, codewords: int | None = None) -> DataFrame:
     """Each vector's links to others of its label, and its group of linked vectors.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns are
@@ -156,12 +161,13 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, codewords: int = CO
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     same = staged(same.withColumn("group_id", F.xxhash64("label", F.size("embedding"))), "distinct-vectors")
 
-    sample = same.orderBy(F.xxhash64("first_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    words = codewords or max(CODEWORDS, int(np.ceil(np.sqrt(same.count() / PART_ROWS))))
+    sample = same.orderBy(F.xxhash64("first_id")).limit(max(SAMPLE_ROWS, 16 * words)).select("embedding").toPandas()["embedding"]
     books = {}
     for size in {len(v) for v in sample}:
         rows = np.stack([v for v in sample if len(v) == size]).astype(np.float64)
         rows /= np.linalg.norm(rows, axis=1)[:, None]
-        books[size] = tuple(fit_codebook(h, codewords) if h.shape[1] else h[:1]
+        books[size] = tuple(fit_codebook(h, words) if h.shape[1] else h[:1]
                             for h in (rows[:, :size // 2], rows[:, size // 2:]))
     radius = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
 

@@ -80,6 +80,24 @@ def text_schema(names) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
+def spans_lines(spark: SparkSession, paths) -> bool:
+    """Whether some record of the CSV files has to be read together with the next
+    line: a quoted field is still open at the end of its line, or a line holds a
+    carriage return or nothing but blanks, which only a whole-file reader keeps.
+
+    Found by many tasks over parts of the files. If there is none, every line is a
+    record, and the files can be read in parts as well."""
+    line = F.col("value")
+    unclosed = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '(^|,)"[^"]*"', "$1").rlike('(^|,)"')
+    kept_whole = (line.contains('"') & unclosed) | line.rlike(r"\r[\s\S]|^[\x00-\x20]+\z")
+    return spark.read.option("lineSep", "\n").text(paths).where(kept_whole).limit(1).count() > 0
+
+
+def read_options(spark: SparkSession, paths) -> dict[str, str]:
+    """``CSV_READ_OPTIONS`` that let many tasks share a file unless its records span lines."""
+    return CSV_READ_OPTIONS | {"multiLine": str(spans_lines(spark, paths)).lower()}
+
+
 def csv_scan(spark: SparkSession, paths, names=None) -> DataFrame:
     """Read CSV files as text columns. Without ``names`` the files' own header
     names the columns; files with another header than the first are an error."""
@@ -91,7 +109,7 @@ def csv_scan(spark: SparkSession, paths, names=None) -> DataFrame:
                 raise ValueError(f"{path} has another header than {paths[0]}")
     if len({n.lower() for n in names}) < len(names):
         raise ValueError(f"{paths[0]}: header names a column twice")
-    return spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(names)).csv(paths)
+    return spark.read.options(**read_options(spark, paths)).schema(text_schema(names)).csv(paths)
 
 
 def csv_records(spark: SparkSession, paths, names, line_breaks: bool = True) -> DataFrame:

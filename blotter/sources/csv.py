@@ -173,11 +173,12 @@ def csv_scan_by_name(spark: SparkSession, paths, schema: T.StructType, cast=None
 def csv_scan_inferred(spark: SparkSession, path, pinned: dict[str, str]) -> DataFrame:
     """Infer column types from all values, then pin the listed columns to
     the given types and read again with the patched schema."""
-    inferred = (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true")
+    options = read_options(spark, path)
+    inferred = (spark.read.options(**options).option("inferSchema", "true")
                 .option("samplingRatio", "1.0").csv(path).schema)
     fields = [T.StructField(f.name, T._parse_datatype_string(pinned[f.name]) if f.name in pinned else f.dataType,
                             True) for f in inferred.fields]
-    return spark.read.options(**CSV_READ_OPTIONS).schema(T.StructType(fields)).csv(path)
+    return spark.read.options(**options).schema(T.StructType(fields)).csv(path)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:

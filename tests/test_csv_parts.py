@@ -2,11 +2,12 @@
 
 import pytest
 
-from blotter.sources.csv import csv_scan
+from blotter.sources.csv import csv_scan, csv_scan_inferred
 
 NAMES = ["id", "note"]
 READERS = {
     "scan": lambda spark, path: csv_scan(spark, path),
+    "inferred": lambda spark, path: csv_scan_inferred(spark, path, {"id": "string"}),
 }
 
 

@@ -163,7 +163,7 @@ def csv_scan_by_name(spark: SparkSession, paths, schema: T.StructType, cast=None
     cast = cast or (lambda c, t: c.cast(t))
     parts = []
     for names, files in by_header.items():
-        raw = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(names)).csv(files)
+        raw = spark.read.options(**read_options(spark, files)).schema(text_schema(names)).csv(files)
         parts.append(raw.select(*[
             (cast(F.col(f.name), f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in schema.fields]))

@@ -117,21 +117,27 @@ def csv_records(spark: SparkSession, paths, names, line_breaks: bool = True) ->
 
     One row per record: ``_file``, ``_line`` (the record as written), ``_broken``
     (it has more or fewer fields than the header) and the fields as text columns.
-    With ``line_breaks`` one task finds the records of a file, but other tasks
-    take them over from there.
+    Many tasks share a file. Only if its records span lines, which ``line_breaks``
+    allows, one task finds them and other tasks take them over from there.
     """
-    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "multiLine": str(line_breaks)}
-    # Read as a single column, every record of several fields is a mismatch, and those are kept as written.
-    records = spark.read.options(**options).schema("_only string, _line string").csv(list(paths)).select(
-        F.col("_metadata.file_path").alias("_file"), F.coalesce("_line", F.to_csv(F.struct("_only"), CSV_WRITE_OPTIONS)).alias("_line"),
-        F.col("_line").isNull().alias("_alone"))
-    if line_breaks:
-        records = records.hint("rebalance")
+    paths = list(paths)
+    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
+    file = F.col("_metadata.file_path").alias("_file")
+    if line_breaks and spans_lines(spark, paths):
+        # Read as a single column, every record of several fields is a mismatch, and those are kept as written.
+        records = spark.read.options(**options).schema("_only string, _line string").csv(paths).select(
+            file, F.coalesce("_line", F.to_csv(F.struct("_only"), CSV_WRITE_OPTIONS)).alias("_line"),
+            F.col("_line").isNull().alias("_alone")).hint("rebalance")
+    else:
+        # Without quotes, and with a separator that no text holds, a line is one field.
+        whole = CSV_READ_OPTIONS | {"multiLine": "false", "quote": "", "sep": _NO_NULL_TEXT}
+        records = spark.read.options(**whole).schema("_line string").csv(paths).select(file, "_line", F.lit(False).alias("_alone"))
     fields = "".join(f"f{i} string, " for i in range(len(names)))
     parsed = F.from_csv("_line", f"{fields}_mismatch string", options | {"columnNameOfCorruptRecord": "_mismatch"})
-    return records.withColumn("_fields", parsed).select(
-        "_file", "_line", (F.col("_fields._mismatch").isNotNull() | (F.col("_alone") & F.lit(len(names) > 1))).alias("_broken"),
-        *[F.col("_fields")[f"f{i}"].alias(name) for i, name in enumerate(names)])
+    # Filters on generated columns stay above them, so each record is parsed once, not once for every test of a field.
+    return records.select("*", F.inline(F.array(parsed))).select(
+        "_file", "_line", (F.col("_mismatch").isNotNull() | (F.col("_alone") & F.lit(len(names) > 1))).alias("_broken"),
+        *[F.col(f"f{i}").alias(name) for i, name in enumerate(names)])
 
 
 def checked_header(names, columns, path: str) -> list[str]:

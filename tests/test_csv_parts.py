@@ -2,13 +2,14 @@
 
 import pytest
 
-from blotter.sources.csv import csv_scan, csv_scan_by_name, csv_scan_inferred, text_schema
+from blotter.sources.csv import csv_records, csv_scan, csv_scan_by_name, csv_scan_inferred, text_schema
 
 NAMES = ["id", "note"]
 READERS = {
     "scan": lambda spark, path: csv_scan(spark, path),
     "by_name": lambda spark, path: csv_scan_by_name(spark, path, text_schema(NAMES)),
     "inferred": lambda spark, path: csv_scan_inferred(spark, path, {"id": "string"}),
+    "records": lambda spark, path: csv_records(spark, [path], NAMES).where("NOT _broken").select(*NAMES),
 }
 
 

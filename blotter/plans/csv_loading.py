@@ -16,7 +16,8 @@ from blotter.functions.text import iso_date
 from blotter.operators.cleaning import cast_to_schema, fill_defaults, fit_strings, repaired_name
 from blotter.operators.integrity import union_all
 from blotter.operators.rules import GOOD, label_rows
-from blotter.sources.batches import read_committed, write_batch
+from blotter.session import run_together
+from blotter.sources.batches import committed_tables, write_batch
 from blotter.sources.csv import checked_header, csv_records, manifest_files, read_header
 
 QUARANTINE = "quarantine"
@@ -31,6 +32,14 @@ def bind_columns(records: DataFrame, table: Table) -> DataFrame:
     return fill_defaults(records.withColumns(dates), table)
 
 
+def judge_records(records: DataFrame, table: Table) -> DataFrame:
+    """Bound records with the ``outcome`` of the row rules, or field_count."""
+    rows = label_rows(bind_columns(records, table), table).withColumn(
+        "outcome", F.when(F.col("_broken"), FIELD_COUNT).otherwise(F.col("outcome")))
+    # Filters stay above generated columns, so each rule is tested once for a row.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def load_csv_extract(spark: SparkSession, root: str, state: str, year: int, target: str,
                      catalog: Catalog = CSV_EXTRACT) -> DataFrame:
     """Load the files under ``{root}/{state}-{year}/`` into the tables of
@@ -41,29 +50,32 @@ def load_csv_extract(spark: SparkSession, root: str, state: str, year: int, targ
     header that names an unknown or repeated column, fails before anything is
     written."""
     files = manifest_files(spark, root, state, year, catalog.names)
-    names = {}
-    for table in catalog.tables:
+
+    def header(table: Table) -> list[str]:
         raw = [repaired_name(c, table.header_rules) for c in read_header(spark, files[table.name])]
-        names[table.name] = checked_header(raw, table.column_names, files[table.name])
-    loaded, bad = {}, []
-    for table in catalog.tables:
+        return checked_header(raw, table.column_names, files[table.name])
+
+    headers = dict(zip(catalog.names, run_together(header, catalog.tables)))
+
+    def judged(table: Table) -> DataFrame:
         has_text = any(c.type == "string" for c in table.columns)
-        records = csv_records(spark, [files[table.name]], names[table.name], line_breaks=has_text)
-        rows = label_rows(bind_columns(records, table), table).withColumn(
-            "outcome", F.when(F.col("_broken"), FIELD_COUNT).otherwise(F.col("outcome")))
+        return judge_records(csv_records(spark, [files[table.name]], headers[table.name], line_breaks=has_text), table)
+
+    loaded, bad = {}, []
+    for table, rows in zip(catalog.tables, run_together(judged, catalog.tables)):
         loaded[table.name] = fit_strings(cast_to_schema(rows.where(F.col("outcome") == GOOD), table), table)
         content = F.when(F.col("_broken"), F.to_json(F.struct(F.col("_line").alias("line")))).otherwise(
             F.to_json(F.struct(*table.column_names)))
         bad.append(rows.where(F.col("outcome") != GOOD).select(
             F.lit(table.name).alias("table_name"), F.col("outcome").alias("reason"), content.alias("content")))
-    write_batch(spark, target, {**loaded, QUARANTINE: union_all(bad)})
+    write_batch(spark, target, {QUARANTINE: union_all(bad), **loaded})
     return profile(spark, target, catalog)
 
 
 def profile(spark: SparkSession, store: str, catalog: Catalog = CSV_EXTRACT) -> DataFrame:
     """For each column of the loaded tables: the table's loaded and bad rows,
     non-null values, the sum of integers, and the bounds of dates."""
-    parts = []
+    parts, stored = [], committed_tables(spark, store)
     for table in catalog.tables:
         values = []
         for c in table.columns:
@@ -73,10 +85,10 @@ def profile(spark: SparkSession, store: str, catalog: Catalog = CSV_EXTRACT) ->
                 F.lit(c.name).alias("column_name"), F.count(c.name).alias("n_filled"),
                 total.cast("decimal(38,0)").alias("total"), first.cast("timestamp_ntz").alias("earliest"),
                 last.cast("timestamp_ntz").alias("latest")))
-        parts.append(read_committed(spark, store, table.name)
+        parts.append(stored[table.name]
                      .agg(F.count(F.lit(1)).alias("n_loaded"), F.array(*values).alias("columns"))
                      .select(F.lit(table.name).alias("table_name"), "n_loaded", F.inline("columns")))
-    bad = read_committed(spark, store, QUARANTINE).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_bad"))
+    bad = stored[QUARANTINE].groupBy("table_name").agg(F.count(F.lit(1)).alias("n_bad"))
     return union_all(parts).join(bad, "table_name", "left").select(
         "table_name", "column_name", "n_loaded", F.coalesce("n_bad", F.lit(0).cast("long")).alias("n_bad"),
         "n_filled", "total", "earliest", "latest")

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from blotter.catalog import AGENCIES, VICTIM, Catalog
-from blotter.plans.csv_loading import load_csv_extract
+from blotter.plans.csv_loading import judge_records, load_csv_extract
 from blotter.sources.batches import current_batch, read_committed
+from blotter.sources.csv import csv_records
 
 TABLES = Catalog((AGENCIES, VICTIM), ())
 # Made-up rows for the test: victim 2 lacks its incident, victim 3 has no age that reads as a number,
@@ -49,3 +50,12 @@ def test_a_missing_file_or_odd_header_loads_nothing(spark, tmp_path, files, erro
     with pytest.raises(error):
         load_csv_extract(spark, root, "QA", 2023, target, TABLES)
     assert current_batch(spark, target) is None
+
+
+def test_rows_are_filtered_by_their_outcome_without_testing_every_rule_again(spark, tmp_path):
+    (tmp_path / "victim.csv").write_text(VICTIMS, encoding="utf-8")
+    names = ["victim_id", "incident_id", "victim_type_id", "age_num", "age_range_high_num"]
+    rows = judge_records(csv_records(spark, [str(tmp_path / "victim.csv")], names), VICTIM)
+    plan = rows.where("outcome = 'good'")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line or "CASE" in line for line in filters)

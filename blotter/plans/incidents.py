@@ -124,11 +124,11 @@ def resubmitted_incidents(spark: SparkSession, root: str) -> DataFrame:
     incident = read_table(spark, root, "incident").distinct()
     versions = incident.groupBy("incident_id").agg(
         F.count(F.lit(1)).alias("n_versions"),
-        F.count_distinct("submission_date").alias("n_submissions"),
         F.min("submission_date").alias("first_submission"),
         F.max("submission_date").alias("last_submission"),
-        (F.count_distinct("cleared_except_id") > 1).alias("clearance_changed"))
-    return versions.where(F.col("n_submissions") > 1).select(
+        # Values differ exactly when their bounds do, which takes no set of values for each incident.
+        F.coalesce(F.min("cleared_except_id") < F.max("cleared_except_id"), F.lit(False)).alias("clearance_changed"))
+    return versions.where(F.col("first_submission") < F.col("last_submission")).select(
         "incident_id", "n_versions", "first_submission", "last_submission", "clearance_changed")
 
 

@@ -4,6 +4,7 @@ change nothing; document stores keep one current document per key."""
 import datetime as dt
 
 from blotter.operators.merge import merge_latest
+from blotter.plans.incidents import resubmitted_incidents
 from blotter.sources.documents import append_documents, merge_documents
 
 SCHEMA = "incident_id bigint, submission_date timestamp_ntz, cleared_except_id bigint"
@@ -44,3 +45,14 @@ def test_document_merge_replaces_by_key(spark, tmp_path):
     assert first == [(1, "a"), (2, "B"), (3, "C")]
     second = sorted(tuple(r) for r in merge_documents(spark, store, new, "incident_id", base=base).collect())
     assert second == first
+
+
+def test_resubmissions_are_found_by_bounds_not_by_sets_of_values(spark, tmp_path):
+    rows = [(1, "2023-01-01", 1), (1, "2023-02-01", 2), (2, "2023-01-01", 1), (2, "2023-01-01", 2), (2, None, 3),
+            (3, "2023-01-01", 4), (3, "2023-03-01", None), (3, "2023-03-01", None), (4, None, 1), (4, None, 2)]
+    spark.createDataFrame(rows, "incident_id long, submission_date string, cleared_except_id int").selectExpr(
+        "incident_id", "CAST(submission_date AS timestamp_ntz) AS submission_date", "cleared_except_id").write.parquet(
+        str(tmp_path / "incident.parquet"))
+    found = resubmitted_incidents(spark, str(tmp_path))
+    assert sorted((r.incident_id, r.n_versions, r.clearance_changed) for r in found.collect()) == [(1, 2, True), (3, 2, False)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -123,3 +123,21 @@ def test_orphan_closure_matches_brute_force(spark, seed):
         assert sorted(map(tuple, kept[t].collect()), key=str) == sorted(want[t], key=str), t
         assert kept[t].count() + removed[t].count() == len(data[t]), t
     assert passes == want_passes
+
+
+def test_whole_rows_meet_only_the_lost_values(spark):
+    """Many values stay and one is lost, so rows are judged without a shuffle."""
+    catalog = Catalog((_table("month", ["did"], ["did"]), _table("incident", ["incident_id", "did"], ["incident_id"])),
+                      CHAIN.foreign_keys[:1])
+    months = spark.range(20000).select((F.col("id") * 1000).alias("did"))
+    incidents = spark.range(20001).select(F.col("id").alias("incident_id"), (F.col("id") * 1000).alias("did"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50k")
+    try:
+        kept, removed, _, _ = I.orphan_closure({"month": months, "incident": incidents}, catalog)
+        plan = kept["incident"]._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.incident_id for r in removed["incident"].collect()] == [20000]

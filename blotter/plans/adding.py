@@ -13,12 +13,15 @@ become visible in all tables at once.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.catalog import ForeignKey
 from blotter.operators.integrity import union_all
+from blotter.session import run_together, stage
 from blotter.sources.batches import commit, last_commit, new_batch
 
 
@@ -28,17 +31,28 @@ class RefusedExtract(ValueError):
 
 def judge_rows(incoming: DataFrame, stored: DataFrame | None, key: tuple[str, ...]) -> DataFrame:
     """One row per incoming key value: ``row``, ``is_stored`` and ``clash`` (a null
-    part, or rows that differ). One aggregation by key, combined in every task
-    before the shuffle, finds copies, stored rows and clashes together."""
+    part, or rows that differ). Only keys are shuffled to find those of several
+    rows, stored ones included; just these rows are then compared in full, by one
+    aggregation that is combined in every task before the shuffle."""
     def flagged(df: DataFrame, is_stored: bool) -> DataFrame:
         return df.select(*key, F.struct(*incoming.columns).alias("_row"), F.lit(is_stored).alias("_stored"))
 
-    rows = flagged(incoming, False)
+    keys = incoming.select(*key, F.lit(1).alias("_new"))
     if stored is not None:
-        rows = rows.unionByName(flagged(stored.join(incoming.select(*key), list(key), "left_semi"), True))
+        keys = keys.unionByName(stored.select(*key, F.lit(0).alias("_new")))
     null_part = F.greatest(*[F.col(c).isNull() for c in key], F.lit(False))
-    return (rows.groupBy(*key).agg(F.min("_row").alias("row"), F.max("_row").alias("last"), F.bool_or("_stored").alias("is_stored"))
-            .select("row", "is_stored", (null_part | ~F.col("row").eqNullSafe(F.col("last"))).alias("clash")))
+    several = stage(keys.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new"))
+                    .where((F.col("_new") == 1) & ((F.col("_n") > 1) | null_part))
+                    .select(*[F.col(c).alias(f"_key_{c}") for c in key]), "shared-keys")
+    match = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
+    rows = flagged(incoming.join(several, match, "left_semi"), False)
+    if stored is not None:
+        rows = rows.unionByName(flagged(stored.join(several, match, "left_semi"), True))
+    compared = (rows.groupBy(*key).agg(F.min("_row").alias("row"), F.max("_row").alias("last"), F.bool_or("_stored").alias("is_stored"))
+                .select("row", "is_stored", (null_part | ~F.col("row").eqNullSafe(F.col("last"))).alias("clash")))
+    alone = incoming.join(several, match, "left_anti")
+    return compared.unionByName(alone.select(
+        F.struct(*incoming.columns).alias("row"), F.lit(False).alias("is_stored"), F.lit(False).alias("clash")))
 
 
 def orphan_counts(new: dict[str, DataFrame], stored: dict[str, DataFrame], keys: list[ForeignKey]) -> DataFrame:
@@ -68,14 +82,17 @@ def add_extract(spark: SparkSession, store: str, incoming: dict[str, DataFrame],
     after, _, folders = last_commit(spark, store)
     stored = {name: spark.read.parquet(*paths) for name, paths in folders.items()}
     batch, added, counts = new_batch(store), {}, {}
-    for name, rows in incoming.items():
+
+    def write(name: str) -> None:
         seen = Observation()
-        judged = judge_rows(rows, stored.get(name), keys[name]).observe(
+        judged = judge_rows(incoming[name], stored.get(name), keys[name]).observe(
             seen, F.count(F.lit(1)).alias("n_incoming"), F.count_if("is_stored").alias("n_skipped"),
             F.count_if("clash").alias("n_clash"))
         path = os.path.join(batch, name)
         judged.where("NOT is_stored AND NOT clash").select("row.*").write.parquet(path)
         counts[name], added[name] = seen.get, path
+
+    run_together(write, incoming)
     if clashes := {n: c["n_clash"] for n, c in counts.items() if c["n_clash"]}:
         raise RefusedExtract(f"key values with a null part or with differing rows: {clashes}")
     enforced = [fk for fk in foreign_keys if fk.child in incoming]

@@ -3,7 +3,7 @@
 import pytest
 
 from blotter.catalog import ForeignKey
-from blotter.plans.adding import RefusedExtract, add_extract
+from blotter.plans.adding import RefusedExtract, add_extract, judge_rows
 from blotter.sources.batches import read_committed
 
 KEYS = {"parent": ("id",), "child": ("id", "part")}
@@ -49,3 +49,13 @@ def test_a_broken_key_refuses_the_whole_extract(spark, tmp_path, parents, childr
     with pytest.raises(RefusedExtract, match=reason):
         add_extract(spark, store, _extract(spark, parents, children), KEYS, LINKS)
     assert _stored(spark, store) == before
+
+
+def test_rows_alone_with_their_key_are_not_shuffled(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (4, "d"), (4, "e")], "id long, name string")
+    stored = spark.createDataFrame([(3, "c"), (9, "z")], "id long, name string")
+    judged = judge_rows(rows, stored, ("id",))
+    plan = judged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert sorted((r.row.id, r.is_stored, r.clash) for r in judged.collect()) == [
+        (1, False, False), (2, False, False), (3, True, False), (4, False, True)]

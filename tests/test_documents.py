@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans.documents import (DocumentTables, distinct_documents, documents,
-                                     flatten_documents)
+                                     flatten_documents, parse_documents)
 
 T0 = dt.datetime(2023, 1, 1)
 
@@ -99,3 +99,14 @@ def test_plan_pushes_period_filter_and_uses_no_python(spark, small):
     assert "PushedFilters: [IsNotNull(incident_date), GreaterThanOrEqual(incident_date" in plan
     assert "Python" not in plan and "CartesianProduct" not in plan
     assert F is not None
+
+
+def test_parsing_builds_each_document_once(spark, tmp_path):
+    for name, df in vars(_tables(spark)).items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    parsed, built = parse_documents(spark, str(tmp_path)), documents(DocumentTables.read(spark, str(tmp_path)))
+    due = [(d.incident_id, "offender", i, *o, None, None) for d in built.collect() for i, o in enumerate(d.offenders, 1)]
+    due += [(d.incident_id, "offense", i, None, None, p.offense, p.weapon.weapon) for d in built.collect() for i, p in enumerate(d.offenses, 1)]
+    assert sorted(map(tuple, parsed.collect()), key=str) == sorted(due, key=str)
+    reads = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (parsed, built)]
+    assert reads[0] == reads[1] > 0

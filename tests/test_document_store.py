@@ -5,6 +5,7 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import documents
 from blotter.sources.batches import last_commit
@@ -50,6 +51,20 @@ def test_merging_one_document_writes_one_bucket(spark, tmp_path):
     assert {r.id: r.body for r in merged.collect()} == {i: "new" if i == 7 else "old" for i in range(300)}
 
 
+def test_a_merge_builds_incoming_documents_once(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def build(i):
+        built.add(1)
+        return True
+
+    incoming = spark.range(5).where(build("id")).withColumn("body", F.lit("x"))
+    merged = merge_documents(spark, str(tmp_path / "store"), incoming, "id")
+    assert sorted(map(tuple, merged.collect())) == [(i, "x") for i in range(5)]
+    assert built.value == 5
+
+
 def test_repairs_find_and_mend_what_differs(spark, tmp_path):
     store, base, schema = str(tmp_path / "store"), str(tmp_path / "base"), "id long, part long, body string"
     for body in ("old", "new"):

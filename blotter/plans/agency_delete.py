@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.integrity import union_all
-from blotter.session import cut_lineage, fresh_dir
+from blotter.session import fresh_dir, stage
 from blotter.sources.extract import read_table
 
 # Table -> (parent table, column that both share), every parent before its children.
@@ -49,7 +49,7 @@ def _reached(tables: dict[str, DataFrame], requested: DataFrame):
             .groupBy("owner", *columns).agg(F.count(F.lit(1)).alias("n")) for link in links])
         if len(links) > 1:
             found = found.groupBy("owner", *columns).agg(F.max("n").alias("n"))
-        rows[name] = cut_lineage(found) if wanted else found
+        rows[name] = stage(found, "reached-rows") if wanted else found
         for column in wanted:
             keys[(name, column)] = (rows[name].where(F.col(column).isNotNull())
                                     .select("owner", F.col(column).alias("_k")).distinct())
@@ -63,8 +63,8 @@ def delete_agencies(spark: SparkSession, root: str, state: str = "QC", target: s
     table, the rows reached, the blocking rows and whether the agency is deleted."""
     target = target or fresh_dir(spark, "agency-delete")
     tables = {name: read_table(spark, root, name) for name in ("agencies", *LINKS)}
-    requested = cut_lineage(tables["agencies"].where((F.col("state_abbr") == state) & F.col("agency_id").isNotNull())
-                            .select(F.col("agency_id").alias("owner")).distinct())
+    requested = stage(tables["agencies"].where((F.col("state_abbr") == state) & F.col("agency_id").isNotNull())
+                      .select(F.col("agency_id").alias("owner")).distinct(), "requested-agencies")
     rows, keys = _reached(tables, requested)
 
     months = keys[("report_month", "did")].select(F.col("owner").alias("agency_id"), F.col("_k").alias("did"))
@@ -76,10 +76,12 @@ def delete_agencies(spark: SparkSession, root: str, state: str = "QC", target: s
                 .agg(F.count(F.lit(1)).alias("n_blocking")))
 
     deleted = requested.join(blocking, "owner", "left_anti")
+    # Written first, the deleted keys have a known size: whole tables are shuffled only where these are many.
+    gone = {link: stage(found.join(deleted, "owner", "left_semi").select("_k").distinct(), "deleted-keys")
+            for link, found in keys.items()}
     for name, df in tables.items():
         for link in LINKS.get(name, (("agencies", "agency_id"),)):
-            gone = keys[link].join(deleted, "owner", "left_semi").select("_k").distinct()
-            df = df.join(gone, F.col(link[1]) == F.col("_k"), "left_anti")
+            df = df.join(gone[link], F.col(link[1]) == F.col("_k"), "left_anti")
         df.write.parquet(os.path.join(target, "remaining", name))
 
     reached = union_all([df.groupBy("owner").agg(F.sum("n").alias("n_reached"))
